@@ -229,3 +229,85 @@ def all_campaign_program_review(spark: SparkSession, tables_dir: str) -> DataFra
 
 def all_campaign_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sections.all_campaign_summaries(_run(spark, tables_dir).summaries_x)
+
+
+# Analyses across campaigns ------------------------------------------------------------
+
+
+def monthly_channel_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.monthly_channel_delivery(_run(spark, tables_dir).rows)
+
+
+def advertiser_monthly_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.advertiser_monthly_delivery(_run(spark, tables_dir).rows)
+
+
+def channel_daypart_weekday_grp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.channel_daypart_weekday_grp(_run(spark, tables_dir).rows)
+
+
+def campaign_cumulative_grp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.campaign_cumulative_grp(_run(spark, tables_dir).daily_x)
+
+
+def campaign_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.campaign_flights(_run(spark, tables_dir).daily_x)
+
+
+def top_programs_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    pb = _run(spark, tables_dir)
+    return analytics.top_programs_per_channel(pb.current, pb.tables.duration_weights, pb.programs_distinct)
+
+
+def share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    pb = _run(spark, tables_dir)
+    return analytics.share_of_voice(pb.current, pb.tables.duration_weights)
+
+
+def advertiser_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    pb = _run(spark, tables_dir)
+    return analytics.advertiser_month_over_month(pb.current, pb.tables.duration_weights)
+
+
+def po_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    return analytics.po_variants(spot_log.placed_spots(_run(spark, tables_dir).current))
+
+
+def unrequested_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    pb = _run(spark, tables_dir)
+    return analytics.unrequested_campaigns(sections.all_campaign_summaries(pb.summaries_x), pb.requests)
+
+
+def unmapped_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import analytics
+
+    pb = _run(spark, tables_dir)
+    t = pb.tables
+    lookups_by_name = {
+        "advertisers": t.advertisers,
+        "brands": t.brands,
+        "channels": t.channels,
+        "programs": t.programs,
+        "duration_weights": t.duration_weights,
+    }
+    return analytics.unmapped_lookup_keys(pb.current, lookups_by_name, pb.type_map)

@@ -327,8 +327,8 @@ agg AS (
          max(loaded_at) AS last_loaded_at,
          count(DISTINCT (air_date, advertiser_id, po_no, brand_id, channel_id, banner_code, daypart,
                          rate_flag, duration_s, net, tvr, inventory_code)) AS n_contents,
-         arg_min(net, loaded_at) AS net0, arg_max(net, loaded_at) AS net1,
-         arg_min(tvr, loaded_at) AS tvr0, arg_max(tvr, loaded_at) AS tvr1
+         arg_min_null(net, loaded_at) AS net0, arg_max_null(net, loaded_at) AS net1,
+         arg_min_null(tvr, loaded_at) AS tvr0, arg_max_null(tvr, loaded_at) AS tvr1
   FROM v GROUP BY spot_id
 )
 SELECT spot_id, n_versions, first_loaded_at, last_loaded_at,
@@ -449,3 +449,277 @@ REFERENCE_SQL = {
     "duplicate_lookup_keys": DUPLICATE_LOOKUP_KEYS_SQL,
     "delivery_manifest": DELIVERY_MANIFEST_SQL,
 }
+
+_ROWS = _with(CURRENT_SPOTS_CTE, ORDER_TYPE_MAP_CTE, PARSED_REQUESTS_CTE, CAMPAIGN_ROWS_CTE)
+
+MONTHLY_CHANNEL_DELIVERY_SQL = _ROWS + """
+SELECT month_start, channel_id, order_type, count(DISTINCT spot_id) AS n_spots,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000 AS net_m,
+       CAST(coalesce(sum(spot_30), 0) AS DOUBLE) AS spots_30,
+       CAST(coalesce(sum(grp), 0) AS DOUBLE) AS grp,
+       CASE WHEN coalesce(sum(grp), 0) <> 0
+            THEN (CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000) / CAST(sum(grp) AS DOUBLE) END AS cprp
+FROM campaign_rows GROUP BY ALL"""
+
+ADVERTISER_MONTHLY_DELIVERY_SQL = _ROWS + """
+SELECT month_start, advertiser_id, order_type, count(DISTINCT po_no) AS n_pos,
+       count(DISTINCT spot_id) AS n_spots,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000 AS net_m,
+       CAST(coalesce(sum(spot_30), 0) AS DOUBLE) AS spots_30,
+       CAST(coalesce(sum(grp), 0) AS DOUBLE) AS grp,
+       CASE WHEN coalesce(sum(grp), 0) <> 0
+            THEN (CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000) / CAST(sum(grp) AS DOUBLE) END AS cprp
+FROM campaign_rows GROUP BY ALL"""
+
+CHANNEL_DAYPART_WEEKDAY_GRP_SQL = _ROWS + """
+SELECT month_start, channel_id, daypart,
+       CASE daypart WHEN 'NPT(00-06)' THEN 1 WHEN 'NPT(06-18)' THEN 2 WHEN 'PT(18-22)' THEN 3
+                    WHEN 'NPT(22-24)' THEN 4 ELSE 5 END AS daypart_order,
+       CAST(isodow(air_date) AS INTEGER) AS weekday_order,
+       CAST(coalesce(sum(spot_30), 0) AS DOUBLE) AS spots_30,
+       CAST(coalesce(sum(grp), 0) AS DOUBLE) AS grp
+FROM campaign_rows WHERE daypart IS NOT NULL AND channel_id IS NOT NULL GROUP BY ALL"""
+
+ALL_CAMPAIGN_DAILY_DELIVERY_SQL = _ROWS + """
+SELECT month_start, advertiser_id, po_no, order_type, air_date,
+       CAST(coalesce(sum(spot_30), 0) AS DOUBLE) AS spots_30,
+       CAST(coalesce(sum(grp), 0) AS DOUBLE) AS grp
+FROM campaign_rows GROUP BY ALL"""
+
+CAMPAIGN_CUMULATIVE_GRP_SQL = _ROWS + """,
+daily AS (
+  SELECT month_start, advertiser_id, po_no, order_type, air_date,
+         coalesce(sum(grp), 0) AS g, coalesce(sum(spot_30), 0) AS s
+  FROM campaign_rows GROUP BY ALL
+)
+SELECT month_start, advertiser_id, po_no, order_type, air_date,
+       CAST(g AS DOUBLE) AS day_grp, CAST(s AS DOUBLE) AS day_spots_30,
+       CAST(sum(g) OVER w AS DOUBLE) AS cum_grp, CAST(sum(s) OVER w AS DOUBLE) AS cum_spots_30
+FROM daily
+WINDOW w AS (PARTITION BY month_start, advertiser_id, po_no, order_type ORDER BY air_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+CAMPAIGN_FLIGHTS_SQL = _ROWS + """,
+daily AS (
+  SELECT month_start, advertiser_id, po_no, order_type, air_date,
+         sum(grp) AS g, sum(spot_30) AS s
+  FROM campaign_rows GROUP BY ALL
+),
+runs AS (
+  SELECT *, air_date - CAST(row_number() OVER (PARTITION BY month_start, advertiser_id, po_no, order_type
+                                               ORDER BY air_date) AS INTEGER) AS run
+  FROM daily
+)
+SELECT month_start, advertiser_id, po_no, order_type, min(air_date) AS flight_start,
+       max(air_date) AS flight_end, CAST(count(*) AS INTEGER) AS n_days,
+       CAST(coalesce(sum(g), 0) AS DOUBLE) AS grp, CAST(coalesce(sum(s), 0) AS DOUBLE) AS spots_30
+FROM runs GROUP BY month_start, advertiser_id, po_no, order_type, run"""
+
+TOP_PROGRAMS_PER_CHANNEL_SQL = _with(CURRENT_SPOTS_CTE) + """,
+named AS (
+  SELECT CAST(date_trunc('month', s.air_date) AS DATE) AS month_start, s.channel_id, d.program_name,
+         s.tvr * w.spot_30 AS grp
+  FROM current_spots s
+  LEFT JOIN duration_weights w ON s.duration_s IS NOT DISTINCT FROM w.duration_s
+  JOIN (SELECT DISTINCT program_key, program_name FROM programs) d
+    ON d.program_key = coalesce(CAST(s.channel_id AS VARCHAR), '') || '|' || coalesce(s.banner_code, '')
+  WHERE s.air_date IS NOT NULL AND s.channel_id IS NOT NULL AND d.program_name IS NOT NULL
+),
+totals AS (
+  SELECT month_start, channel_id, program_name, coalesce(sum(grp), 0) AS g FROM named GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month_start, channel_id ORDER BY g DESC, program_name)
+                 AS INTEGER) AS rank
+  FROM totals
+)
+SELECT month_start, channel_id, rank, program_name, CAST(g AS DOUBLE) AS grp FROM ranked WHERE rank <= 10"""
+
+SHARE_OF_VOICE_SQL = _with(CURRENT_SPOTS_CTE) + """,
+adv AS (
+  SELECT CAST(date_trunc('month', s.air_date) AS DATE) AS month_start, s.channel_id, s.advertiser_id,
+         coalesce(sum(s.tvr * w.spot_30), 0) AS g
+  FROM current_spots s
+  LEFT JOIN duration_weights w ON s.duration_s IS NOT DISTINCT FROM w.duration_s
+  WHERE s.air_date IS NOT NULL AND s.channel_id IS NOT NULL AND s.advertiser_id IS NOT NULL
+  GROUP BY ALL
+),
+chan AS (SELECT month_start, channel_id, sum(g) AS cg FROM adv GROUP BY ALL)
+SELECT a.month_start, a.channel_id, a.advertiser_id, CAST(a.g AS DOUBLE) AS advertiser_grp,
+       CAST(c.cg AS DOUBLE) AS channel_grp,
+       CASE WHEN c.cg <> 0 THEN CAST(a.g AS DOUBLE) / CAST(c.cg AS DOUBLE) END AS share
+FROM adv a JOIN chan c USING (month_start, channel_id)"""
+
+ADVERTISER_MONTH_OVER_MONTH_SQL = _with(CURRENT_SPOTS_CTE) + """,
+m AS (
+  SELECT s.advertiser_id, CAST(date_trunc('month', s.air_date) AS DATE) AS month_start,
+         coalesce(sum(s.net), 0) AS n, coalesce(sum(s.tvr * w.spot_30), 0) AS g
+  FROM current_spots s
+  LEFT JOIN duration_weights w ON s.duration_s IS NOT DISTINCT FROM w.duration_s
+  WHERE s.air_date IS NOT NULL AND s.advertiser_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT a.advertiser_id, a.month_start, CAST(a.n AS DOUBLE) / 1000000 AS net_m, CAST(a.g AS DOUBLE) AS grp,
+       CAST(p.n AS DOUBLE) / 1000000 AS prev_net_m, CAST(p.g AS DOUBLE) AS prev_grp,
+       CASE WHEN p.g <> 0 THEN CAST(a.g AS DOUBLE) / CAST(p.g AS DOUBLE) - 1 END AS grp_change
+FROM m a LEFT JOIN m p
+  ON p.advertiser_id = a.advertiser_id AND p.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)"""
+
+PO_VARIANTS_SQL = _with(CURRENT_SPOTS_CTE) + """,
+per_po AS (
+  SELECT CAST(date_trunc('month', air_date) AS DATE) AS month_start, advertiser_id, po_no,
+         upper(regexp_replace(po_no, '^\\s+|\\s+$', '', 'g')) AS canonical, count(*) AS n_spots
+  FROM current_spots
+  WHERE air_date IS NOT NULL AND advertiser_id IS NOT NULL AND po_no IS NOT NULL
+  GROUP BY ALL
+),
+v AS (SELECT month_start, advertiser_id, canonical, count(*) AS n_variants FROM per_po GROUP BY ALL)
+SELECT p.month_start, p.advertiser_id, p.po_no, p.canonical, p.n_spots, v.n_variants
+FROM per_po p JOIN v USING (month_start, advertiser_id, canonical) WHERE v.n_variants > 1"""
+
+_ALL_REVIEWS = _ROWS + """,
+dbrands AS (SELECT DISTINCT brand_id, brand_name FROM brands),
+dprograms AS (SELECT DISTINCT program_key, program_name FROM programs),
+brand_all AS (
+  SELECT r.month_start, r.advertiser_id, r.po_no, r.order_type, d.brand_name, c.channel_name,
+         sum(r.net) AS net_x, sum(r.spot_30) AS s30_x, sum(r.grp) AS grp_x
+  FROM campaign_rows r
+  JOIN dbrands d ON r.brand_id IS NOT DISTINCT FROM d.brand_id
+  JOIN channels c ON r.channel_id IS NOT DISTINCT FROM c.channel_id
+  WHERE d.brand_name IS NOT NULL AND c.channel_name IS NOT NULL
+  GROUP BY ALL
+),
+program_all AS (
+  SELECT r.month_start, r.advertiser_id, r.po_no, r.order_type, d.program_name, c.channel_name,
+         sum(r.net) AS net_x, sum(r.spot_30) AS s30_x, sum(r.grp) AS grp_x
+  FROM campaign_rows r
+  JOIN dprograms d
+    ON d.program_key = coalesce(CAST(r.channel_id AS VARCHAR), '') || '|' || coalesce(r.banner_code, '')
+  JOIN channels c ON r.channel_id IS NOT DISTINCT FROM c.channel_id
+  WHERE d.program_name IS NOT NULL AND c.channel_name IS NOT NULL
+  GROUP BY ALL
+),
+ntc_all AS (
+  SELECT n.month_start, n.advertiser_id, n.po_no, m.order_type, sum(n.ntc_x) AS ntc_x
+  FROM (SELECT CAST(date_trunc('month', air_date) AS DATE) AS month_start, advertiser_id, po_no,
+               rate_flag, sum(net) AS ntc_x
+        FROM current_spots
+        WHERE inventory_code = 'N' AND air_date IS NOT NULL AND advertiser_id IS NOT NULL
+          AND po_no IS NOT NULL
+        GROUP BY ALL) n
+  JOIN order_type_map m ON n.rate_flag IS NOT DISTINCT FROM m.rate_flag
+  WHERE m.order_type IS NOT NULL
+  GROUP BY ALL
+),
+summaries AS (
+  SELECT k.month_start, k.advertiser_id, k.po_no, k.order_type, b.net_x, b.grp_x, n.ntc_x
+  FROM (SELECT DISTINCT month_start, advertiser_id, po_no, order_type FROM campaign_rows) k
+  LEFT JOIN (SELECT month_start, advertiser_id, po_no, order_type, sum(net_x) AS net_x,
+                    sum(grp_x) AS grp_x
+             FROM brand_all GROUP BY ALL) b USING (month_start, advertiser_id, po_no, order_type)
+  LEFT JOIN ntc_all n USING (month_start, advertiser_id, po_no, order_type)
+)"""
+
+
+def _review_columns(name: str) -> str:
+    return f"""
+SELECT month_start, advertiser_id, po_no, order_type, {name}, channel_name,
+       CAST(coalesce(net_x, 0) AS DOUBLE) / 1000000 AS net_m,
+       CAST(coalesce(s30_x, 0) AS DOUBLE) AS spots_30, CAST(coalesce(grp_x, 0) AS DOUBLE) AS grp,
+       CASE WHEN coalesce(grp_x, 0) <> 0
+            THEN (CAST(coalesce(net_x, 0) AS DOUBLE) / 1000000) / CAST(grp_x AS DOUBLE) END AS cprp"""
+
+
+ALL_CAMPAIGN_BRAND_REVIEW_SQL = _ALL_REVIEWS + _review_columns("brand_name") + " FROM brand_all"
+ALL_CAMPAIGN_PROGRAM_REVIEW_SQL = _ALL_REVIEWS + _review_columns("program_name") + " FROM program_all"
+
+ALL_CAMPAIGN_SUMMARIES_SQL = _ALL_REVIEWS + """
+SELECT month_start, advertiser_id, po_no, order_type,
+       CAST(coalesce(net_x, 0) AS DOUBLE) / 1000000 AS net_m,
+       CAST(coalesce(ntc_x, 0) AS DOUBLE) / 1000000 AS ntc_net_m,
+       CAST(coalesce(grp_x, 0) AS DOUBLE) AS grp,
+       CASE WHEN coalesce(grp_x, 0) <> 0
+            THEN (CAST(coalesce(net_x, 0) AS DOUBLE) / 1000000) / CAST(grp_x AS DOUBLE) END AS cprp
+FROM summaries"""
+
+UNREQUESTED_CAMPAIGNS_SQL = _ALL_REVIEWS + """
+SELECT month_start, advertiser_id, po_no, order_type,
+       CAST(coalesce(net_x, 0) AS DOUBLE) / 1000000 AS net_m, CAST(coalesce(grp_x, 0) AS DOUBLE) AS grp
+FROM summaries s
+WHERE NOT EXISTS (SELECT 1 FROM valid_requests r
+                  WHERE r.month_start = s.month_start AND r.advertiser_id = s.advertiser_id
+                    AND r.po_no = s.po_no AND r.order_type = s.order_type)"""
+
+UNMAPPED_LOOKUP_KEYS_SQL = _with(CURRENT_SPOTS_CTE, ORDER_TYPE_MAP_CTE) + """,
+keyed AS (
+  SELECT *, coalesce(CAST(channel_id AS VARCHAR), '') || '|' || coalesce(banner_code, '') AS pkey
+  FROM current_spots
+),
+missing AS (
+  SELECT 'advertiser' AS kind, CAST(advertiser_id AS VARCHAR) AS key_value, spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM advertisers a WHERE a.advertiser_id IS NOT DISTINCT FROM k.advertiser_id)
+  UNION ALL
+  SELECT 'brand', CAST(brand_id AS VARCHAR), spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM brands b WHERE b.brand_id IS NOT DISTINCT FROM k.brand_id)
+  UNION ALL
+  SELECT 'channel', CAST(channel_id AS VARCHAR), spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM channels c WHERE c.channel_id IS NOT DISTINCT FROM k.channel_id)
+  UNION ALL
+  SELECT 'program', pkey, spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM programs p WHERE p.program_key IS NOT DISTINCT FROM k.pkey)
+  UNION ALL
+  SELECT 'duration', CAST(duration_s AS VARCHAR), spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM duration_weights w WHERE w.duration_s IS NOT DISTINCT FROM k.duration_s)
+  UNION ALL
+  SELECT 'rate_flag', rate_flag, spot_id, net FROM keyed k
+  WHERE NOT EXISTS (SELECT 1 FROM order_type_map m
+                    WHERE m.rate_flag IS NOT DISTINCT FROM k.rate_flag AND m.order_type IS NOT NULL)
+)
+SELECT kind, key_value, count(DISTINCT spot_id) AS n_spots,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000 AS net_m
+FROM missing GROUP BY ALL"""
+
+ORDER_TYPE_SPOTS_SQL = _with(CURRENT_SPOTS_CTE, ORDER_TYPE_MAP_CTE) + """
+SELECT s.spot_id, s.rate_flag, m.order_type, CAST(w.spot_30 AS DOUBLE) AS spot_30,
+       CAST(s.tvr * w.spot_30 AS DOUBLE) AS grp
+FROM current_spots s
+LEFT JOIN duration_weights w ON s.duration_s IS NOT DISTINCT FROM w.duration_s
+LEFT JOIN order_type_map m ON s.rate_flag IS NOT DISTINCT FROM m.rate_flag"""
+
+CAMPAIGN_BASE_SQL = _ROWS + """
+SELECT request_id, spot_id, air_date, brand_id, channel_id, banner_code, daypart, net,
+       CAST(spot_30 AS DOUBLE) AS spot_30, CAST(grp AS DOUBLE) AS grp
+FROM base"""
+
+REPORT_HEADER_SQL = _with(CURRENT_SPOTS_CTE, PARSED_REQUESTS_CTE) + """
+SELECT p.request_id,
+       (SELECT min(a.advertiser_name) FROM advertisers a WHERE a.advertiser_id = p.advertiser_id)
+         AS advertiser_name,
+       p.po_no, p.order_type,
+       CASE WHEN p.month_start IN (SELECT CAST(date_trunc('month', air_date) AS DATE)
+                                   FROM current_spots WHERE air_date IS NOT NULL)
+            THEN strftime(p.month_start, '%B %Y') END AS period
+FROM parsed p"""
+
+REFERENCE_SQL.update(
+    {
+        "monthly_channel_delivery": MONTHLY_CHANNEL_DELIVERY_SQL,
+        "advertiser_monthly_delivery": ADVERTISER_MONTHLY_DELIVERY_SQL,
+        "channel_daypart_weekday_grp": CHANNEL_DAYPART_WEEKDAY_GRP_SQL,
+        "all_campaign_daily_delivery": ALL_CAMPAIGN_DAILY_DELIVERY_SQL,
+        "campaign_cumulative_grp": CAMPAIGN_CUMULATIVE_GRP_SQL,
+        "campaign_flights": CAMPAIGN_FLIGHTS_SQL,
+        "top_programs_per_channel": TOP_PROGRAMS_PER_CHANNEL_SQL,
+        "share_of_voice": SHARE_OF_VOICE_SQL,
+        "advertiser_month_over_month": ADVERTISER_MONTH_OVER_MONTH_SQL,
+        "po_variants": PO_VARIANTS_SQL,
+        "all_campaign_brand_review": ALL_CAMPAIGN_BRAND_REVIEW_SQL,
+        "all_campaign_program_review": ALL_CAMPAIGN_PROGRAM_REVIEW_SQL,
+        "all_campaign_summaries": ALL_CAMPAIGN_SUMMARIES_SQL,
+        "unrequested_campaigns": UNREQUESTED_CAMPAIGNS_SQL,
+        "unmapped_lookup_keys": UNMAPPED_LOOKUP_KEYS_SQL,
+        "order_type_spots": ORDER_TYPE_SPOTS_SQL,
+        "campaign_base": CAMPAIGN_BASE_SQL,
+        "report_header": REPORT_HEADER_SQL,
+    }
+)
