@@ -21,22 +21,6 @@ _PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 _ASCII_HEX = r"^([0-7][0-9A-F])*$"
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_doc, '$.{name}')")
-
-
-def _field_type(name: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_doc, '$.{name}'))")
-
-
-def _text(name: str) -> Column:
-    return F.expr(f"try_variant_get(_doc, '$.{name}', 'string')")
-
-
-def _text_list(name: str) -> Column:
-    return F.expr(f"try_variant_get(_doc, '$.{name}', 'array<string>')")
-
-
 def _check(missing: Column, wrong_type: Column, unparsable: Column | None = None) -> Column:
     """Outcome of one field: 'missing', 'wrong_type', 'unparsable' or NULL."""
     outcome = F.when(missing, F.lit("missing")).when(wrong_type, F.lit("wrong_type"))
@@ -45,28 +29,47 @@ def _check(missing: Column, wrong_type: Column, unparsable: Column | None = None
     return outcome
 
 
-def _checked(raw: DataFrame) -> DataFrame:
-    """Adds the parsed document, each field's parsed value and each field's
-    check outcome."""
+def _extracted(raw: DataFrame) -> DataFrame:
+    """Parses each payload once and extracts every field once, as its own
+    VARIANT column (NULL when the field is absent)."""
     doc = raw.withColumn("_doc", F.expr("try_parse_json(payload)"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT<"), F.lit(False))
-    year = _text("year")
-    month = _text("month")
+    return doc.select(
+        "request_id",
+        "received_at",
+        (F.col("_doc").isNotNull() & F.col("payload").rlike(r"^\s*\{")).alias("_is_object"),
+        *[F.expr(f"variant_get(_doc, '$.{name}')").alias(f"_v_{name}") for name in REQUEST_FIELDS],
+    )
+
+
+def _typed(extracted: DataFrame) -> DataFrame:
+    """Each field's JSON type and its value as text or as a text list."""
+    columns = ["request_id", "received_at", "_is_object"]
+    for name in REQUEST_FIELDS:
+        value = F.col(f"_v_{name}")
+        columns.append(value.isNull().alias(f"_missing_{name}"))
+        columns.append(F.call_function("schema_of_variant", value).alias(f"_type_{name}"))
+        target = "array<string>" if name in LIST_FIELDS else "string"
+        columns.append(F.call_function("try_variant_get", value, F.lit("$"), F.lit(target)).alias(f"_s_{name}"))
+    return extracted.select(*columns)
+
+
+def _checked(raw: DataFrame) -> DataFrame:
+    """Adds each field's parsed value and each field's check outcome."""
+    typed = _typed(_extracted(raw))
+    year, month, advertiser, po_b64 = (F.col(f"_s_{n}") for n in ("year", "month", "advertiser", "no_po"))
     padded_month = F.when(F.length(month) == 1, F.concat(F.lit("0"), month)).otherwise(month)
     year_month = F.concat(year, F.lit("-"), padded_month)
-    advertiser = _text("advertiser")
-    po_b64 = _text("no_po")
     po_bytes = F.when(po_b64.rlike(_PADDED_BASE64), F.unbase64(po_b64))
 
     checks = {}
     for name in TEXT_FIELDS:
-        checks[name] = (_field(name).isNull(), _field_type(name) != F.lit("STRING"))
+        checks[name] = (F.col(f"_missing_{name}"), F.col(f"_type_{name}") != F.lit("STRING"))
     for name in LIST_FIELDS:
-        values = _text_list(name)
-        wrong = ~_field_type(name).isin("ARRAY<STRING>", "ARRAY<VOID>") | F.exists(
+        values = F.col(f"_s_{name}")
+        wrong = ~F.col(f"_type_{name}").isin("ARRAY<STRING>", "ARRAY<VOID>") | F.exists(
             values, lambda x: x.isNull()
         )
-        checks[name] = (_field(name).isNull(), F.coalesce(wrong, F.lit(True)))
+        checks[name] = (F.col(f"_missing_{name}"), F.coalesce(wrong, F.lit(True)))
 
     unparsable = {
         "year": ~year.rlike(r"^[0-9]{4}$"),
@@ -77,15 +80,16 @@ def _checked(raw: DataFrame) -> DataFrame:
     outcome_cols = {
         f"_chk_{name}": _check(*checks[name], unparsable.get(name)) for name in REQUEST_FIELDS
     }
-    return doc.select(
-        "*",
-        is_object.alias("_is_object"),
+    return typed.select(
+        "request_id",
+        "received_at",
+        "_is_object",
         F.when(year_month.rlike(_YEAR_MONTH), F.to_date(year_month, "yyyy-MM")).alias("_month_start"),
         advertiser.try_cast("bigint").alias("_advertiser_id"),
         po_bytes.cast("string").alias("_po_no"),
-        _text("type_order").alias("_order_type"),
-        _text_list("client").alias("_client"),
-        _text_list("cc").alias("_cc"),
+        F.col("_s_type_order").alias("_order_type"),
+        F.col("_s_client").alias("_client"),
+        F.col("_s_cc").alias("_cc"),
         *[column.alias(name) for name, column in outcome_cols.items()],
     )
 
@@ -102,8 +106,9 @@ def _first_fault() -> tuple[Column, Column]:
 
 
 def distinct_requests(report_requests: DataFrame) -> DataFrame:
-    """One row per request_id (rows sharing an id are identical copies)."""
-    return report_requests.dropDuplicates(["request_id"])
+    """One row per request_id.  Rows sharing an id are identical copies, so
+    a hash distinct over the whole row removes them before any parsing."""
+    return report_requests.select("request_id", "received_at", "payload").distinct()
 
 
 def parse_requests(report_requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ The log holds one row per loaded version of an aired spot.  Rows equal in
 spot.  Every report reads the *current* spots: the latest version of each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.calendar import month_start, utc_date, utc_midnight_micros
@@ -25,15 +25,20 @@ def spot_scan(spots: DataFrame) -> DataFrame:
 def current_spots(spots: DataFrame) -> DataFrame:
     """One row per ``spot_id``: its version with the greatest ``loaded_at``.
 
-    A single aggregation keyed by ``spot_id``: partial aggregation keeps only
-    the latest version per spot inside each map task before the shuffle, so
-    exact repeats and superseded versions never cross the network twice.
-    Ties on ``loaded_at`` are copies, so the choice cannot differ.  Merging
-    the same rows again, in any order, gives the same result.
+    A row-number window keyed by ``spot_id``: one shuffle of the log by spot,
+    then one sort per partition.  Spark applies the rank-1 limit partially
+    before the shuffle as well, so superseded versions mostly stay on the
+    map side.  A spot's versions are few, so no partition grows with a hot
+    key.  Ties on ``loaded_at`` are identical copies, so the pick cannot
+    differ, and merging the same rows again, in any order, gives the same
+    table.
     """
-    others = [c for c in SPOT_COLUMNS if c not in ("spot_id", "loaded_at")]
-    latest = spots.groupBy("spot_id").agg(F.max(F.struct("loaded_at", *others)).alias("v"))
-    return latest.select("spot_id", *[F.col(f"v.{c}").alias(c) for c in others], "v.loaded_at")
+    latest_first = Window.partitionBy("spot_id").orderBy(F.col("loaded_at").desc())
+    return (
+        spots.withColumn("_version_rank", F.row_number().over(latest_first))
+        .filter(F.col("_version_rank") == 1)
+        .select(*SPOT_COLUMNS)
+    )
 
 
 def placed_spots(current: DataFrame) -> DataFrame:

@@ -311,3 +311,70 @@ def unmapped_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         "duration_weights": t.duration_weights,
     }
     return analytics.unmapped_lookup_keys(pb.current, lookups_by_name, pb.type_map)
+
+
+# The report ---------------------------------------------------------------------------
+
+
+def postbuy_report_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Builds and writes the report of every request; returns one record per
+    request (status, parameters, header and summary)."""
+    from airtime.plans import report_batch
+    from airtime.plans.workspace import output_dir
+
+    out = out_dir or output_dir(spark, "reports", tables_dir)
+    return report_batch.postbuy_report_batch(_run(spark, tables_dir), out)
+
+
+def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every request's report sections partitioned by report month and
+    counts the written rows per month and section."""
+    from airtime.plans import report_batch
+    from airtime.plans.workspace import output_dir
+
+    out = out_dir or output_dir(spark, "reports", tables_dir)
+    frames = report_batch.write_reports(_run(spark, tables_dir), out)
+    schemas = {name: frames[name].schema for name in report_batch.SECTIONS}
+    return report_batch.section_counts(spark, out, schemas)
+
+
+def postbuy_report_single(
+    spark: SparkSession,
+    tables_dir: str,
+    request_id: int | None = None,
+    payload: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Builds the report of one request payload, as an on-demand call does.
+
+    Without arguments the earliest received request of the request table is
+    served.  The request's sections are written under its own folder; the
+    spot log is narrowed to the request's month before any work.
+    """
+    from pyspark.sql import functions as F
+
+    from airtime.plans import report_batch
+    from airtime.plans.workspace import output_dir
+    from airtime.sources.schemas import REPORT_REQUESTS
+
+    tables = Tables(spark, tables_dir)
+    if payload is None:
+        first = (
+            tables.report_requests.orderBy("received_at", "request_id")
+            .select("request_id", "payload")
+            .first()
+        )
+        request_id, payload = first["request_id"], first["payload"]
+    one = spark.createDataFrame([(request_id, None, payload)], REPORT_REQUESTS).withColumn(
+        "received_at", F.current_timestamp()
+    )
+    narrowed, _ = report_batch.single_request_tables(tables, one)
+    out = out_dir or f"{output_dir(spark, 'single_reports', tables_dir)}/request_id={request_id}"
+    return report_batch.postbuy_report_batch(PostBuy(narrowed, report_requests=one), out)
+
+
+def campaign_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested report row per request."""
+    from airtime.plans import report_batch
+
+    return report_batch.campaign_reports(_run(spark, tables_dir))
