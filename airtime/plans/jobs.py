@@ -378,3 +378,49 @@ def campaign_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.plans import report_batch
 
     return report_batch.campaign_reports(_run(spark, tables_dir))
+
+
+# Sketches, identity groups, forecasting and anomalies ---------------------------------
+
+
+def approx_distinct_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import sketches
+
+    return sketches.approx_distinct_campaigns(_run(spark, tables_dir).current)
+
+
+def approx_tvr_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import sketches
+
+    return sketches.approx_tvr_quantiles(_run(spark, tables_dir).current)
+
+
+def approx_cprp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import sketches
+
+    pb = _run(spark, tables_dir)
+    return sketches.approx_cprp_quantiles(sections.all_campaign_summaries(pb.summaries_x))
+
+
+def brand_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import identity
+
+    return identity.brand_identity_groups(Tables(spark, tables_dir).brands)
+
+
+def program_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import identity
+
+    return identity.program_identity_groups(Tables(spark, tables_dir).programs)
+
+
+def tvr_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    from airtime.operators import forecast
+
+    return forecast.tvr_forecast(_run(spark, tables_dir).current, cutoff)
+
+
+def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airtime.operators import anomalies
+
+    return anomalies.spend_anomalies(_run(spark, tables_dir).rows)
