@@ -119,7 +119,13 @@ def parse_requests(report_requests: DataFrame) -> DataFrame:
     digits; ``no_po`` must be padded standard base64 of ASCII text; the order
     type is kept as sent.  An invalid request has every parsed column NULL.
     """
-    checked = _checked(distinct_requests(report_requests))
+    return parse_request_rows(distinct_requests(report_requests))
+
+
+def parse_request_rows(requests: DataFrame) -> DataFrame:
+    """``parse_requests`` for rows already unique by request_id (a stream
+    de-duplicated by its state, for instance)."""
+    checked = _checked(requests)
     field, _ = _first_fault()
     valid = field.isNull() & F.col("_is_object")
 

@@ -116,17 +116,21 @@ def close_date(air_date, close_days: int):
     return F.date_add(F.add_months(month_start(air_date), 1), close_days)
 
 
-def late_versions(spots: DataFrame, close_days: int = 5) -> DataFrame:
-    """Distinct stored versions loaded on or after the close date of their
-    air month (UTC), with ``days_late`` counted from the close date."""
+def late_rows(spots: DataFrame, close_days: int = 5) -> DataFrame:
+    """Stored rows loaded on or after the close date of their air month
+    (UTC), with ``days_late`` counted from the close date.  Row by row, so
+    it serves a stream as well as a table."""
     closing = close_date(F.col("air_date"), close_days)
     late = spots.filter(
         F.col("air_date").isNotNull()
         & (F.unix_micros(F.col("loaded_at")) >= utc_midnight_micros(closing))
     )
-    return late.dropDuplicates(["spot_id", "loaded_at"]).withColumn(
-        "days_late", F.datediff(utc_date(F.col("loaded_at")), closing).cast("int")
-    )
+    return late.withColumn("days_late", F.datediff(utc_date(F.col("loaded_at")), closing).cast("int"))
+
+
+def late_versions(spots: DataFrame, close_days: int = 5) -> DataFrame:
+    """Distinct late versions (exact repeats count once)."""
+    return late_rows(spots, close_days).dropDuplicates(["spot_id", "loaded_at"])
 
 
 def late_spot_restatements(spots: DataFrame, close_days: int = 5) -> DataFrame:

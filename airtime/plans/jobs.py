@@ -424,3 +424,92 @@ def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import anomalies
 
     return anomalies.spend_anomalies(_run(spark, tables_dir).rows)
+
+
+# Streams --------------------------------------------------------------------------------
+
+
+def request_intake_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the request table into an exactly-once table of parsed
+    requests and returns that table."""
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import intake
+    from airtime.streaming.sources import stream_table
+
+    out = out_dir or output_dir(spark, "request_intake", tables_dir)
+    stream = stream_table(spark, tables_dir, "report_requests", max_files_per_trigger)
+    intake.start_request_intake(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return intake.read_request_table(spark, f"{out}/table")
+
+
+def streaming_spot_upsert(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the spot log into the current spot table and returns it."""
+    from airtime.operators.spot_log import SPOT_COLUMNS
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import spot_table
+    from airtime.streaming.sources import stream_table
+
+    out = out_dir or output_dir(spark, "spot_upsert", tables_dir)
+    writer = spot_table.SpotTableWriter(f"{out}/spots")
+    stream = stream_table(spark, tables_dir, "spots", max_files_per_trigger)
+    spot_table.start_spot_merge(stream, writer, f"{out}/checkpoint").awaitTermination()
+    return spark.read.schema(spot_table.SPOT_TABLE_SCHEMA).parquet(f"{out}/spots").select(*SPOT_COLUMNS)
+
+
+def streaming_daily_delivery(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the spot log into the current spot table and keeps every
+    campaign's daily SPOT and GRP up to date; returns the daily table."""
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import spot_table
+    from airtime.streaming.sources import stream_table
+
+    out = out_dir or output_dir(spark, "daily_delivery_stream", tables_dir)
+    pb = _run(spark, tables_dir)
+    lookups = {"duration_weights": pb.tables.duration_weights, "type_map": pb.type_map}
+    writer = spot_table.SpotTableWriter(f"{out}/spots", f"{out}/daily", lookups)
+    stream = stream_table(spark, tables_dir, "spots", max_files_per_trigger)
+    spot_table.start_spot_merge(stream, writer, f"{out}/checkpoint").awaitTermination()
+    columns = ["month_start", "advertiser_id", "po_no", "order_type", "air_date", "spots_30", "grp"]
+    return spark.read.parquet(f"{out}/daily").select(*columns)
+
+
+def late_spot_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    close_days: int = 5,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streams the spot log and alerts once per spot version loaded after
+    its month closed; returns the alert table."""
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import alerts
+    from airtime.streaming.sources import stream_table
+
+    out = out_dir or output_dir(spark, f"late_alerts_{close_days}", tables_dir)
+    stream = stream_table(spark, tables_dir, "spots", max_files_per_trigger)
+    alerts.start_late_alerts(stream, f"{out}/alerts", f"{out}/checkpoint", close_days).awaitTermination()
+    return spark.read.parquet(f"{out}/alerts").select(*alerts.ALERT_COLUMNS)
+
+
+def streaming_report_service(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Serves the request stream: each new request gets its report sections,
+    record and delivery manifest; returns the report records."""
+    from airtime.plans.postbuy import REPORT_COLUMNS
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import report_service
+    from airtime.streaming.sources import stream_table
+
+    out = out_dir or output_dir(spark, "report_service", tables_dir)
+    writer = report_service.ReportWriter(Tables(spark, tables_dir), out)
+    stream = stream_table(spark, tables_dir, "report_requests", max_files_per_trigger)
+    report_service.start_report_service(stream, writer, f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/summary").select(*REPORT_COLUMNS)
