@@ -34,14 +34,30 @@ def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lookups(Tables(spark, tables_dir))
 
 
-def spot_log_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current spot table: the latest loaded version of each spot."""
-    return _run(spark, tables_dir).current
+def spot_log_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the spot log into the current spot table (latest loaded version
+    per spot, partitioned by air month) and returns the table.  Merging the
+    same rows again leaves it unchanged."""
+    from airtime.plans.workspace import output_dir
+    from airtime.streaming import spot_table
+
+    out = out_dir or output_dir(spark, "spot_table", tables_dir)
+    spot_table.merge_spot_batch(Tables(spark, tables_dir).spots, f"{out}/spots")
+    table = spark.read.schema(spot_table.SPOT_TABLE_SCHEMA).parquet(f"{out}/spots")
+    return table.select(*spot_log.SPOT_COLUMNS)
 
 
-def spot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored spot rows that can never be placed in a campaign, with why."""
-    return spot_log.spot_quarantine(Tables(spark, tables_dir).spots)
+def spot_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validates the spot log: rows that can be placed go to the spot table
+    unchanged, rows missing a placing field go to the quarantine table with
+    the reason.  Returns the quarantine table."""
+    from airtime.plans.workspace import output_dir
+
+    out = out_dir or output_dir(spark, "spot_load", tables_dir)
+    passing, rejected = spot_log.spot_load_split(Tables(spark, tables_dir).spots)
+    passing.write.mode("overwrite").parquet(f"{out}/spots")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(rejected.schema).parquet(f"{out}/quarantine")
 
 
 def spot_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
