@@ -51,6 +51,14 @@ class PostBuy:
         if current is not None:
             self.__dict__["current"] = current
 
+    def materialise(self, *names: str) -> "PostBuy":
+        """Checkpoints the named frames (in order) to the shared checkpoint
+        folder, so that every later use reads them instead of recomputing
+        them, and their lineage back to the raw tables is cut."""
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # inputs ---------------------------------------------------------------
     @cached_property
     def report_requests(self) -> DataFrame:
