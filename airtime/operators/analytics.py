@@ -145,7 +145,11 @@ def _weighted_current(current: DataFrame, duration_weights: DataFrame, *required
 
 
 def top_programs_per_channel(
-    current: DataFrame, duration_weights: DataFrame, programs_distinct: DataFrame, top: int = 10
+    current: DataFrame,
+    duration_weights: DataFrame,
+    programs_distinct: DataFrame,
+    top: int = 10,
+    programs: DataFrame | None = None,
 ) -> DataFrame:
     """The ``top`` programs by GRP per channel and month, ties by name.
 
@@ -157,7 +161,9 @@ def top_programs_per_channel(
     by_banner = spots.groupBy("month_start", "channel_id", "banner_code").agg(
         F.sum("grp").alias("grp_x")
     )
-    names = broadcast_if_bounded(programs_distinct.filter(F.col("program_name").isNotNull()))
+    names = broadcast_if_bounded(
+        programs_distinct.filter(F.col("program_name").isNotNull()), source=programs
+    )
     named = by_banner.withColumn(
         "program_key", program_key(F.col("channel_id"), F.col("banner_code"))
     ).join(names, "program_key")

@@ -120,9 +120,12 @@ def with_program_key(frame: DataFrame) -> DataFrame:
     return frame.withColumn("program_key", program_key(F.col("channel_id"), F.col("banner_code")))
 
 
-def spot_programs(current: DataFrame, programs_distinct: DataFrame) -> DataFrame:
+def spot_programs(
+    current: DataFrame, programs_distinct: DataFrame, programs: DataFrame | None = None
+) -> DataFrame:
     """Program key and name of every current spot: one row per distinct
-    matching (key, name) pair, or one row with a NULL name."""
-    names = broadcast_if_bounded(programs_distinct)
+    matching (key, name) pair, or one row with a NULL name.  ``programs``,
+    when given, is the raw table whose size bounds the list."""
+    names = broadcast_if_bounded(programs_distinct, source=programs)
     keyed = with_program_key(current.select("spot_id", "channel_id", "banner_code"))
     return keyed.join(names, "program_key", "left").select("spot_id", "program_key", "program_name")

@@ -21,8 +21,15 @@ def is_bounded(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return _CHECKED[key]
 
 
-def broadcast_if_bounded(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_bounded(
+    frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None
+) -> DataFrame:
     """Returns ``frame`` marked for broadcast when it holds at most
     ``max_rows`` rows; otherwise returns it unchanged so Spark shuffles both
-    sides of the join."""
-    return F.broadcast(frame) if is_bounded(frame, max_rows) else frame
+    sides of the join.
+
+    ``source`` is a table whose row count bounds ``frame``'s (the table a
+    distinct list or a filter was taken from); counting it stops after
+    ``max_rows + 1`` scanned rows, where counting ``frame`` itself would run
+    its whole aggregation first."""
+    return F.broadcast(frame) if is_bounded(source if source is not None else frame, max_rows) else frame

@@ -160,19 +160,23 @@ def _by_ids(rows: DataFrame, ids: list) -> DataFrame:
     )
 
 
-def campaign_brand_review(rows: DataFrame, brands_distinct: DataFrame, channels: DataFrame) -> DataFrame:
+def campaign_brand_review(
+    rows: DataFrame, brands_distinct: DataFrame, channels: DataFrame, brands: DataFrame | None = None
+) -> DataFrame:
     """Exact spend, SPOT and GRP per campaign, brand name and channel name.
 
     Rows are summed per brand and channel id first; each id sum is then
     matched to every (id, name) pair of the brand list and every channel row
     (equal or both NULL) and summed again by name, which equals matching
     every spot, because a match only copies a spot.  Matches with a NULL
-    name are dropped; ids sharing a name merge.
+    name are dropped; ids sharing a name merge.  ``brands``, when given, is
+    the raw table whose size bounds the brand list.
     """
     names = broadcast_if_bounded(
         brands_distinct.filter(F.col("brand_name").isNotNull()).select(
             F.col("brand_id").alias("_b_id"), "brand_name"
-        )
+        ),
+        source=brands,
     )
     chans = _named_channels(channels)
     by_ids = _by_ids(rows, ["brand_id", "channel_id"])
@@ -182,10 +186,15 @@ def campaign_brand_review(rows: DataFrame, brands_distinct: DataFrame, channels:
     return _review_sums(named, [*CAMPAIGN, "brand_name", "channel_name"])
 
 
-def campaign_program_review(rows: DataFrame, programs_distinct: DataFrame, channels: DataFrame) -> DataFrame:
+def campaign_program_review(
+    rows: DataFrame, programs_distinct: DataFrame, channels: DataFrame, programs: DataFrame | None = None
+) -> DataFrame:
     """Exact spend, SPOT and GRP per campaign, program name and channel name;
-    the program is named through the ``channel_id|banner_code`` key."""
-    names = broadcast_if_bounded(programs_distinct.filter(F.col("program_name").isNotNull()))
+    the program is named through the ``channel_id|banner_code`` key.
+    ``programs``, when given, is the raw table whose size bounds the list."""
+    names = broadcast_if_bounded(
+        programs_distinct.filter(F.col("program_name").isNotNull()), source=programs
+    )
     chans = _named_channels(channels)
     by_ids = _by_ids(rows, ["channel_id", "banner_code"]).withColumn(
         "program_key", program_key(F.col("channel_id"), F.col("banner_code"))

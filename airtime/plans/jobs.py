@@ -133,7 +133,7 @@ def spot_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spot_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pb = _run(spark, tables_dir)
-    return enrich.spot_programs(pb.current, pb.programs_distinct)
+    return enrich.spot_programs(pb.current, pb.programs_distinct, pb.tables.programs)
 
 
 def campaign_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +284,9 @@ def top_programs_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import analytics
 
     pb = _run(spark, tables_dir)
-    return analytics.top_programs_per_channel(pb.current, pb.tables.duration_weights, pb.programs_distinct)
+    return analytics.top_programs_per_channel(
+        pb.current, pb.tables.duration_weights, pb.programs_distinct, programs=pb.tables.programs
+    )
 
 
 def share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,11 +107,15 @@ class PostBuy:
 
     @cached_property
     def brand_x(self) -> DataFrame:
-        return sections.campaign_brand_review(self.rows, self.brands_distinct, self.tables.channels)
+        return sections.campaign_brand_review(
+            self.rows, self.brands_distinct, self.tables.channels, self.tables.brands
+        )
 
     @cached_property
     def program_x(self) -> DataFrame:
-        return sections.campaign_program_review(self.rows, self.programs_distinct, self.tables.channels)
+        return sections.campaign_program_review(
+            self.rows, self.programs_distinct, self.tables.channels, self.tables.programs
+        )
 
     @cached_property
     def ntc_flags(self) -> DataFrame:
