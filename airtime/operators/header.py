@@ -76,7 +76,7 @@ def report_header(parsed: DataFrame, lookup: DataFrame, periods: DataFrame) -> D
     )
 
 
-def delivery_manifest(parsed: DataFrame, periods: DataFrame, contact: DataFrame) -> DataFrame:
+def delivery_manifest(parsed: DataFrame, periods: DataFrame, contact: DataFrame, keep=()) -> DataFrame:
     """Subject, recipients and greeting per valid request with a period.
 
     Recipients are the client list followed by the cc list, order and
@@ -93,6 +93,7 @@ def delivery_manifest(parsed: DataFrame, periods: DataFrame, contact: DataFrame)
         .join(greeting, "_k", "left")
         .select(
             "request_id",
+            *[parsed[name] for name in keep],
             F.concat(F.lit(SUBJECT_PREFIX), F.col("period")).alias("subject"),
             F.array_join(F.col("client"), ",").alias("to_list"),
             F.array_join(F.col("cc"), ",").alias("cc_list"),

@@ -70,10 +70,12 @@ def all_campaign_daily_delivery(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_delivery(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per request and day of month with base rows: SPOT and GRP."""
+def daily_delivery(requests: DataFrame, daily: DataFrame, keep=()) -> DataFrame:
+    """Per request and day of month with base rows: SPOT and GRP.  ``keep``
+    names request columns to carry along (the report month, for writing)."""
     return for_requests(requests, daily).select(
         "request_id",
+        *keep,
         day_of_month(F.col("air_date")).alias("day_of_month"),
         _total(F.col("spots_30_x")).alias("spots_30"),
         _total(F.col("grp_x")).alias("grp"),
@@ -96,9 +98,10 @@ def campaign_daypart_weekday(rows: DataFrame) -> DataFrame:
     )
 
 
-def daypart_weekday_grp(requests: DataFrame, cells: DataFrame) -> DataFrame:
+def daypart_weekday_grp(requests: DataFrame, cells: DataFrame, keep=()) -> DataFrame:
     return for_requests(requests, cells).select(
         "request_id",
+        *keep,
         "daypart",
         daypart_order(F.col("daypart")).alias("daypart_order"),
         "weekday",
@@ -209,10 +212,10 @@ def all_campaign_review(review: DataFrame, name: str) -> DataFrame:
     return review.select(*CAMPAIGN, name, "channel_name", *_measures(review))
 
 
-def review(requests: DataFrame, campaign_review: DataFrame, name: str) -> DataFrame:
+def review(requests: DataFrame, campaign_review: DataFrame, name: str, keep=()) -> DataFrame:
     """A request's brand or program review: its campaign's rows."""
     joined = for_requests(requests, campaign_review)
-    return joined.select("request_id", name, "channel_name", *_measures(joined))
+    return joined.select("request_id", *keep, name, "channel_name", *_measures(joined))
 
 
 def review_display(review_rows: DataFrame, name: str) -> DataFrame:

@@ -220,22 +220,19 @@ class PostBuy:
             .select(*REPORT_COLUMNS)
         )
 
-    def request_months(self) -> DataFrame:
-        return self.requests.select("request_id", "month_start")
-
     def sections_by_month(self) -> dict[str, DataFrame]:
-        """Every written section with the month of its request."""
-        months = self.request_months()
-
-        def with_month(frame):
-            return frame.join(months, "request_id")
-
+        """Every written section with the month of its request (carried from
+        the campaign join, so no section is joined back to the requests)."""
+        month = ["month_start"]
+        cells = sections.daypart_weekday_grp(self.requests, self.cells_x, keep=month)
         return {
-            "daily": with_month(self.daily_delivery),
-            "grid": with_month(self.daypart_grid),
-            "brand": with_month(self.brand_review),
-            "program": with_month(self.program_review),
-            "manifest": with_month(self.delivery_manifest),
+            "daily": sections.daily_delivery(self.requests, self.daily_x, keep=month),
+            "grid": sections.daypart_grid(cells, key=["request_id", "month_start"]),
+            "brand": sections.review(self.requests, self.brand_x, "brand_name", keep=month),
+            "program": sections.review(self.requests, self.program_x, "program_name", keep=month),
+            "manifest": header.delivery_manifest(
+                self.parsed, self.report_periods, self.sales_contact, keep=month
+            ),
             "summary": self.report_rows,
         }
 
