@@ -155,6 +155,11 @@ def _review_sums(frame: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def by_ids(rows: DataFrame, ids: list) -> DataFrame:
+    """Exact spend, SPOT and GRP per campaign and the given id columns."""
+    return _by_ids(rows, ids)
+
+
 def _by_ids(rows: DataFrame, ids: list) -> DataFrame:
     return rows.groupBy(*CAMPAIGN, *ids).agg(
         F.sum("net").alias("net_x"),
@@ -164,7 +169,11 @@ def _by_ids(rows: DataFrame, ids: list) -> DataFrame:
 
 
 def campaign_brand_review(
-    rows: DataFrame, brands_distinct: DataFrame, channels: DataFrame, brands: DataFrame | None = None
+    rows: DataFrame,
+    brands_distinct: DataFrame,
+    channels: DataFrame,
+    brands: DataFrame | None = None,
+    by_brand_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Exact spend, SPOT and GRP per campaign, brand name and channel name.
 
@@ -182,7 +191,7 @@ def campaign_brand_review(
         source=brands,
     )
     chans = _named_channels(channels)
-    by_ids = _by_ids(rows, ["brand_id", "channel_id"])
+    by_ids = by_brand_ids if by_brand_ids is not None else _by_ids(rows, ["brand_id", "channel_id"])
     named = by_ids.join(names, by_ids["brand_id"].eqNullSafe(names["_b_id"])).join(
         chans, by_ids["channel_id"].eqNullSafe(chans["_c_id"])
     )
@@ -288,10 +297,10 @@ def campaign_ntc(ntc_flags: DataFrame, type_map: DataFrame) -> DataFrame:
 # Summary ------------------------------------------------------------------------
 
 
-def campaign_summaries(rows: DataFrame, brand_review_x: DataFrame, ntc_x: DataFrame) -> DataFrame:
-    """Exact totals per campaign present in the campaign rows: spend and GRP
-    of the brand review, and NTC spend."""
-    present = rows.select(*CAMPAIGN).distinct()
+def campaign_summaries(present: DataFrame, brand_review_x: DataFrame, ntc_x: DataFrame) -> DataFrame:
+    """Exact totals per campaign in ``present`` (the campaigns having rows):
+    spend and GRP of the brand review, and NTC spend."""
+    present = present.select(*CAMPAIGN)
     brand_totals = brand_review_x.groupBy(*CAMPAIGN).agg(
         F.sum("net_x").alias("net_x"), F.sum("grp_x").alias("grp_x")
     )

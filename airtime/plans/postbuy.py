@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtime.operators import enrich, header, lookups, requests, sections, spot_log
 from airtime.operators.enrich import CAMPAIGN
@@ -105,10 +106,20 @@ class PostBuy:
     def cells_x(self) -> DataFrame:
         return sections.campaign_daypart_weekday(self.rows)
 
+    @cached_property
+    def by_brand_ids(self) -> DataFrame:
+        return sections.by_ids(self.rows, ["brand_id", "channel_id"])
+
+    @cached_property
+    def present(self) -> DataFrame:
+        """Campaigns having rows, taken from the brand review's first
+        aggregation so both share one sub-plan."""
+        return self.by_brand_ids.select(*CAMPAIGN).distinct().withColumn("_has_rows", F.lit(True))
+
     @cached_property
     def brand_x(self) -> DataFrame:
         return sections.campaign_brand_review(
-            self.rows, self.brands_distinct, self.tables.channels, self.tables.brands
+            self.rows, self.brands_distinct, self.tables.channels, self.tables.brands, self.by_brand_ids
         )
 
     @cached_property
@@ -127,7 +138,7 @@ class PostBuy:
 
     @cached_property
     def summaries_x(self) -> DataFrame:
-        return sections.campaign_summaries(self.rows, self.brand_x, self.ntc_x)
+        return sections.campaign_summaries(self.present, self.brand_x, self.ntc_x)
 
     # per-request sections -------------------------------------------------------
     @cached_property
@@ -185,7 +196,7 @@ class PostBuy:
             self.parsed,
             self.advertiser_lookup,
             self.report_periods,
-            header.campaigns_present(self.rows),
+            self.present,
         )
 
     @cached_property
