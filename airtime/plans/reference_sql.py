@@ -723,3 +723,59 @@ REFERENCE_SQL.update(
         "report_header": REPORT_HEADER_SQL,
     }
 )
+
+_STATUS_CTE = """
+status AS (
+  SELECT p.request_id,
+    CASE WHEN NOT p.is_valid THEN 'invalid_request'
+         WHEN NOT EXISTS (SELECT 1 FROM advertisers a WHERE a.advertiser_id = p.advertiser_id)
+           THEN 'unknown_advertiser'
+         WHEN p.month_start NOT IN (SELECT CAST(date_trunc('month', air_date) AS DATE)
+                                    FROM current_spots WHERE air_date IS NOT NULL) THEN 'no_period'
+         WHEN NOT EXISTS (SELECT 1 FROM base b WHERE b.request_id = p.request_id) THEN 'no_spots'
+         ELSE 'ok' END AS status
+  FROM parsed p
+)"""
+
+GRP_RECONCILIATION_SQL = _REPORT + "," + _STATUS_CTE + """
+SELECT s.request_id,
+  CAST(coalesce((SELECT sum(grp) FROM base b WHERE b.request_id = s.request_id), 0) AS DOUBLE) AS grp_daily,
+  CAST(coalesce((SELECT sum(grp) FROM base b WHERE b.request_id = s.request_id AND b.daypart IS NOT NULL), 0)
+       AS DOUBLE) AS grp_grid,
+  CAST(coalesce((SELECT sum(grp_x) FROM brand_rev_x x WHERE x.request_id = s.request_id), 0) AS DOUBLE)
+    AS grp_brand,
+  CAST(coalesce((SELECT sum(grp_x) FROM program_rev_x x WHERE x.request_id = s.request_id), 0) AS DOUBLE)
+    AS grp_program,
+  CAST(coalesce((SELECT sum(net_x) FROM brand_rev_x x WHERE x.request_id = s.request_id), 0) AS DOUBLE)
+    / 1000000 AS net_brand_m,
+  CAST(coalesce((SELECT sum(net_x) FROM program_rev_x x WHERE x.request_id = s.request_id), 0) AS DOUBLE)
+    / 1000000 AS net_program_m
+FROM status s WHERE s.status = 'ok'"""
+
+POSTBUY_REPORT_BATCH_SQL = _REPORT + "," + _STATUS_CTE + """,
+totals AS (
+  SELECT r.request_id,
+         (SELECT sum(net_x) FROM brand_rev_x b WHERE b.request_id = r.request_id) AS net_x,
+         (SELECT sum(grp_x) FROM brand_rev_x b WHERE b.request_id = r.request_id) AS grp_x,
+         (SELECT sum(ntc_x) FROM ntc_type_x n WHERE n.request_id = r.request_id) AS ntc_x
+  FROM valid_requests r
+)
+SELECT p.request_id, s.status, p.month_start, p.advertiser_id, p.po_no, p.order_type,
+  CASE WHEN p.is_valid THEN (SELECT min(a.advertiser_name) FROM advertisers a
+                             WHERE a.advertiser_id = p.advertiser_id) END AS advertiser_name,
+  CASE WHEN p.is_valid AND p.month_start IN (SELECT CAST(date_trunc('month', air_date) AS DATE)
+                                             FROM current_spots WHERE air_date IS NOT NULL)
+       THEN strftime(p.month_start, '%B %Y') END AS period,
+  CASE WHEN p.is_valid THEN CAST(coalesce(t.net_x, 0) AS DOUBLE) / 1000000 END AS net_m,
+  CASE WHEN p.is_valid THEN CAST(coalesce(t.ntc_x, 0) AS DOUBLE) / 1000000 END AS ntc_net_m,
+  CASE WHEN p.is_valid THEN CAST(coalesce(t.grp_x, 0) AS DOUBLE) END AS grp,
+  CASE WHEN coalesce(t.grp_x, 0) <> 0
+       THEN (CAST(coalesce(t.net_x, 0) AS DOUBLE) / 1000000) / CAST(t.grp_x AS DOUBLE) END AS cprp
+FROM parsed p JOIN status s USING (request_id) LEFT JOIN totals t USING (request_id)"""
+
+REFERENCE_SQL.update(
+    {
+        "grp_reconciliation": GRP_RECONCILIATION_SQL,
+        "postbuy_report_batch": POSTBUY_REPORT_BATCH_SQL,
+    }
+)
