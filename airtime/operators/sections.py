@@ -297,14 +297,37 @@ def campaign_ntc(ntc_flags: DataFrame, type_map: DataFrame) -> DataFrame:
 # Summary ------------------------------------------------------------------------
 
 
-def campaign_summaries(present: DataFrame, brand_review_x: DataFrame, ntc_x: DataFrame) -> DataFrame:
-    """Exact totals per campaign in ``present`` (the campaigns having rows):
-    spend and GRP of the brand review, and NTC spend."""
-    present = present.select(*CAMPAIGN)
-    brand_totals = brand_review_x.groupBy(*CAMPAIGN).agg(
-        F.sum("net_x").alias("net_x"), F.sum("grp_x").alias("grp_x")
+def campaign_summaries(
+    by_brand_ids: DataFrame,
+    brands_distinct: DataFrame,
+    channels: DataFrame,
+    ntc_x: DataFrame,
+    brands: DataFrame | None = None,
+) -> DataFrame:
+    """Exact totals per campaign having rows: spend and GRP of its brand
+    review, and NTC spend.
+
+    One aggregation gives both the campaigns and their brand-review totals:
+    the per-id sums are left-joined to the brand names and channels (a match
+    copies the sum, as in the review), and only copies with both names count
+    towards the totals, while every campaign keeps its row.
+    """
+    names = broadcast_if_bounded(
+        brands_distinct.filter(F.col("brand_name").isNotNull()).select(
+            F.col("brand_id").alias("_b_id"), "brand_name"
+        ),
+        source=brands,
+    )
+    chans = _named_channels(channels)
+    joined = by_brand_ids.join(names, by_brand_ids["brand_id"].eqNullSafe(names["_b_id"]), "left").join(
+        chans, by_brand_ids["channel_id"].eqNullSafe(chans["_c_id"]), "left"
+    )
+    named = F.col("brand_name").isNotNull() & F.col("channel_name").isNotNull()
+    totals = joined.groupBy(*CAMPAIGN).agg(
+        F.sum(F.when(named, F.col("net_x"))).alias("net_x"),
+        F.sum(F.when(named, F.col("grp_x"))).alias("grp_x"),
     )
-    return present.join(brand_totals, CAMPAIGN, "left").join(ntc_x, CAMPAIGN, "left")
+    return totals.join(ntc_x, CAMPAIGN, "left")
 
 
 def summary_measures() -> list:

@@ -112,9 +112,8 @@ class PostBuy:
 
     @cached_property
     def present(self) -> DataFrame:
-        """Campaigns having rows, taken from the brand review's first
-        aggregation so both share one sub-plan."""
-        return self.by_brand_ids.select(*CAMPAIGN).distinct().withColumn("_has_rows", F.lit(True))
+        """Campaigns having rows."""
+        return self.summaries_x.select(*CAMPAIGN).withColumn("_has_rows", F.lit(True))
 
     @cached_property
     def brand_x(self) -> DataFrame:
@@ -138,7 +137,9 @@ class PostBuy:
 
     @cached_property
     def summaries_x(self) -> DataFrame:
-        return sections.campaign_summaries(self.present, self.brand_x, self.ntc_x)
+        return sections.campaign_summaries(
+            self.by_brand_ids, self.brands_distinct, self.tables.channels, self.ntc_x, self.tables.brands
+        )
 
     # per-request sections -------------------------------------------------------
     @cached_property
