@@ -66,3 +66,17 @@ def test_single_request_equals_its_batch_row(spark):
     single = jobs.postbuy_report_single(spark, tables).collect()
     assert len(single) == 1 and single[0].request_id == first.request_id
     assert single[0] == batch[first.request_id]
+
+
+def test_single_request_with_a_malformed_payload_reports_a_status(spark):
+    import tempfile
+
+    # A payload cut off mid-way, made up for the test.
+    rows = jobs.postbuy_report_single(
+        spark, data_dir("sf0.001"), request_id=77, payload='{"year":"2024","mon',
+        out_dir=tempfile.mkdtemp(prefix="run-"),
+    ).collect()
+    assert len(rows) == 1
+    assert (rows[0].request_id, rows[0].status, rows[0].net_m, rows[0].month_start) == (
+        77, "invalid_request", None, None,
+    )
