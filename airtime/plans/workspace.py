@@ -7,11 +7,14 @@ scratch folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_CONF = "spark.checkpoint.dir"
 
@@ -44,5 +47,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` run over the inputs at ``source``:
     rerunning the job over the same inputs writes to the same place."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source):
+        source = os.path.abspath(source)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/airtime/{job}/{digest}"
+
+
+def written_once(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` computed once, stored as Parquet in the shared folder and
+    read back.
+
+    Later steps start from the stored rows: nothing is computed twice and a
+    lost executor costs no more than its running tasks.  The folder is this
+    process's own and is removed when the process ends."""
+    spark = frame.sparkSession
+    path = f"{shared_root(spark)}/airtime/steps/{uuid.uuid4().hex}/{label}"
+    frame.write.parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    if jvm is not None:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
