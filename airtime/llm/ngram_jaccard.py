@@ -41,6 +41,9 @@ COMMON_SHARE = 0.001
 #: Share of its first n-grams that a row has in common with the row that it
 #: is compared with in the first product.  Links below it are found later.
 CLOSE_SHARE = 0.3
+#: Share of its first n-grams that a row must have in common with others for
+#: its whole set to be read at once.  The few more that are needed follow.
+LIKELY_SHARE = 0.05
 
 _STEPS = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
@@ -172,6 +175,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     ``component_id`` is the smallest doc_id that links lead to.  Rows that
     repeat a doc_id are separate documents.  Other columns are ignored.
     """
+    first_share = (100 - percent) / 100
     common = _common_ngrams(documents, n)
     rows = written_once(_rows(documents, common, n, percent), "ngram_rows")
     groups = (
@@ -182,20 +186,25 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     groups = written_once(groups, "equal_sets")
 
-    # Entries of the matrix that more than one row has.
-    firsts = rows.join(groups.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = firsts.select(F.col("row").alias("node"), "size", F.explode("first").alias("gram"))
-    shared = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("hub")).where("n > 1")
-    entries = written_once(entries.join(shared.select("gram", "hub"), "gram"), "shared_entries")
-    nodes = groups.join(entries.select("node").distinct(), "node", "left_semi")
-    sets = written_once(_sets_of(documents, nodes, n), "whole_sets")
+    # Entries of the matrix that more than one document has, then those of more than one set.
+    grams = rows.select(F.explode("first").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    entries = rows.select(F.col("row").alias("node"), F.explode("first").alias("gram")).join(shared, "gram")
+    entries = written_once(entries.join(groups.select("node", "size"), "node"), "shared_entries")
+    hubs = entries.groupBy("gram").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("last"))
+    entries = entries.join(hubs.where("hub.node < last").drop("last"), "gram")
+
+    # Whole sets are read for rows that share enough to have a likely partner.
+    likely = entries.groupBy("node").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    likely = likely.where(F.col("n") >= LIKELY_SHARE * first_share * F.col("size")).select("node")
+    sets = written_once(_sets_of(documents, groups.join(likely, "node"), n), "whole_sets")
 
     # First product: each row with the hub that it shares most with.
     close = (
         entries.where((F.col("node") != F.col("hub.node")) & _sizes_allow("size", "hub.size", percent))
         .groupBy("node", F.col("hub.node").alias("hub"))
         .agg(F.count("*").alias("overlap"), F.first("size").alias("size"))
-        .where(100 * F.col("overlap") >= CLOSE_SHARE * (100 - percent) * F.col("size"))
+        .where(F.col("overlap") >= CLOSE_SHARE * first_share * F.col("size"))
         .groupBy(F.col("node").alias("a"))
         .agg(F.max(F.struct("overlap", "hub")).alias("best"))
         .select("a", F.col("best.hub").alias("b"))
@@ -224,7 +233,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     # An n-gram outside the first ones of a row can add at most the rest of that row.
     rest = F.floor((percent * F.greatest("size_a", "size_b") + 99) / 100) - 1
     reachable = (100 + percent) * (F.col("overlap") + rest) >= percent * (F.col("size_a") + F.col("size_b"))
-    links = links.union(_verified(unlinked.where(reachable).select("a", "b"), sets, percent))
+    pairs = written_once(unlinked.where(reachable).select("a", "b"), "unlinked_pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    missing = written_once(groups.join(ends.join(sets, "node", "left_anti"), "node"), "missing_sets")
+    if not missing.isEmpty():
+        sets = sets.union(written_once(_sets_of(documents, missing, n), "more_sets"))
+    links = links.union(_verified(pairs, sets, percent))
     labels = smallest_reachable(links, "a", "b")
 
     linked = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
