@@ -35,9 +35,9 @@ from airtime.llm.text_blocks import Words, blocks, mixed
 from airtime.operators.graph import smallest_reachable
 from airtime.plans.workspace import written_once
 
-#: An n-gram is common when it is in this share of the documents.  It bounds
-#: the list of common n-grams by the mean size of a set times its inverse.
-COMMON_SHARE = 0.001
+#: N-grams in at least COMMON documents come last, by frequency.  The list of
+#: them goes to every task, so it is bounded; any order gives the same result.
+COMMON, MOST_COMMON = 8, 1_000_000
 #: Share of its first n-grams that a row has in common with the row that it
 #: is compared with in the first product.  Links below it are found later.
 CLOSE_SHARE = 0.3
@@ -68,8 +68,8 @@ def ngram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _common_ngrams(documents: DataFrame, n: int) -> np.ndarray:
-    """N-grams in at least COMMON_SHARE of the documents, sorted.
+def _common_ngrams(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Common n-grams, sorted, and the rank of each by frequency.
 
     What is common overall is common in some batch of rows, so each batch
     names its common ones and the sums over batches decide."""
@@ -78,7 +78,7 @@ def _common_ngrams(documents: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             sets = list(ngram_sets(batch.column(0).to_pylist(), n))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            keep = counts >= max(3, COMMON_SHARE * len(sets))
+            keep = counts > 2
             yield pa.record_batch(
                 {
                     "gram": grams[keep].view(np.int64),
@@ -87,21 +87,26 @@ def _common_ngrams(documents: DataFrame, n: int) -> np.ndarray:
             )
 
     counted = documents.select("text").mapInArrow(common, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    least = max(8, documents.count() * COMMON_SHARE / 2)
-    found = counted.where(F.col("n") >= least).select("gram").toPandas()
-    return np.sort(found["gram"].to_numpy(np.int64).view(np.uint64))
+    found = counted.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()
+    grams = found["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], order
 
 
-def _first_ngrams(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
     """The part of a sorted set that a similar set must share an n-gram with."""
     size = len(grams)
     count = size - (percent * size + 99) // 100 + 1
-    at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
-    is_common = common[at] == grams if len(common) else np.zeros(size, bool)
-    return np.concatenate([grams[~is_common], grams[is_common]])[:count]
+    known, rank = common
+    if not len(known):
+        return grams[:count]
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    is_common = known[at] == grams
+    last = np.argsort(-rank[at[is_common]])
+    return np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
 
 
-def _rows(documents: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
+def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
     """One row per document: a row number, the size and digest of its set, and its first n-grams."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
