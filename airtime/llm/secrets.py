@@ -13,6 +13,7 @@ points from 0, ends exclusive.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ SAMPLE_DOCUMENTS = 2000
 #: and by exp(PER_CHARACTER) for each of its characters.
 THRESHOLD, PER_CHARACTER = 25.0, 1.5
 
+#: Pairs' worth of single-character counts that each character's pairs are mixed with.
+SMOOTHING = 20
+
 _SYMBOLS = 96  # printable ASCII, from the space on
 
 
@@ -66,8 +70,7 @@ def pattern_spans(text: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, from ``samples`` (token, is_random).
 
-    Pairs are counted by their codes with one added to each, so a model
-    without samples is even.  Null tokens and labels are left out."""
+    Without samples all pairs are alike.  Null tokens and labels are left out."""
     codes = F.transform(F.split("token", ""), lambda c: F.ascii(c) - 32)
     pairs = F.arrays_zip(codes.alias("a"), F.slice(codes, 2, F.greatest(F.size(codes) - 1, F.lit(0))).alias("b"))
     counted = (
@@ -79,17 +82,21 @@ def train(samples: DataFrame) -> list[float]:
         .count()
         .collect()
     )
-    pair_counts, totals = {}, {}
+    pairs_of, before, after = Counter(), Counter(), Counter()
     for row in counted:
-        pair_counts[row["is_random"], row["a"], row["b"]] = row["count"]
-        totals[row["is_random"], row["a"]] = totals.get((row["is_random"], row["a"]), 0) + row["count"]
+        kind, a, b, n = row["is_random"], row["a"], row["b"], row["count"]
+        pairs_of[kind, a, b] += n
+        before[kind, a] += n
+        after[kind, b] += n
+        after[kind] += n
 
     def log_likelihood(is_random: bool, a: int, b: int) -> float:
-        seen = pair_counts.get((is_random, a, b), 0) + 1
-        return math.log(seen / (totals.get((is_random, a), 0) + 64))
+        """A pair that was seen little follows how common its second character is."""
+        common = (after[is_random, b] + 1) / (after[is_random] + _SYMBOLS)
+        return math.log((pairs_of[is_random, a, b] + SMOOTHING * common) / (before[is_random, a] + SMOOTHING))
 
-    pairs_of = range(_SYMBOLS)
-    return [log_likelihood(True, a, b) - log_likelihood(False, a, b) for a in pairs_of for b in pairs_of]
+    codes_of = range(_SYMBOLS)
+    return [log_likelihood(True, a, b) - log_likelihood(False, a, b) for a in codes_of for b in codes_of]
 
 
 def randomness(token: Column, model: list[float]) -> Column:

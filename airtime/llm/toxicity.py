@@ -122,7 +122,10 @@ def disguised(data: np.ndarray) -> list[tuple[int, str]]:
         for begin, end in zip(line[::2], line[1::2]):
             if 3 <= end - begin < LONGEST_TOKEN:
                 at = parity + 2 * begin
-                found.append((int(at), data[at : at + 2 * (end - begin) + 1 : 2].tobytes().decode()))
+                token = data[at : at + 2 * (end - begin) + 1 : 2].tobytes().decode()
+                found.append((int(at), token))
+                if token[0] in "aAiI":  # may be a word of its own before the spaced one
+                    found.append((int(at), token[1:]))
     return found
 
 
