@@ -1,47 +1,23 @@
 """Which lookup ids report as one: connected groups of ids sharing a name.
 
 The reviews group by name, so ids sharing a name merge, and an id with two
-names links both groups.  The groups are the connected components of the
-bipartite id-name graph, found by iterative minimum-label propagation:
-every round each name takes the smallest label of its ids and each id the
-smallest label of its names, until no label changes.  The label table is
-checkpointed every round to cut the lineage, and each round is two
-aggregations (combined map-side, so a name shared by many ids is no hot
-spot) and two joins.
+names links both groups.  Each name links its ids to the smallest of them, and
+the groups are the connected components of these links.  A name shared by many
+ids therefore makes as many links as it has ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.plans.workspace import ensure_checkpoint_dir
+from airtime.operators.graph import smallest_reachable
 
-MAX_ROUNDS = 200
 
-
-def connected_groups(edges: DataFrame, node: str, name: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(edges: DataFrame, node: str, name: str) -> DataFrame:
     """(node, label) for every node of ``edges`` (distinct node-name pairs),
     the label being the smallest node of its connected group."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = edges.select(node).distinct().withColumn("_label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        by_name = edges.join(labels, node).groupBy(name).agg(F.min("_label").alias("_name_label"))
-        new_labels = (
-            edges.join(by_name, name)
-            .groupBy(node)
-            .agg(F.min("_name_label").alias("_label"))
-            .checkpoint()
-        )
-        changed = (
-            new_labels.join(labels.withColumnRenamed("_label", "_old"), node)
-            .filter(F.col("_label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    first = edges.groupBy(name).agg(F.min(node).alias("_first"))
+    labels = smallest_reachable(edges.join(first, name).select(node, "_first"), node, "_first")
+    return labels.select(F.col("node").alias(node), F.col("label").alias("_label"))
 
 
 def identity_groups(pairs: DataFrame, node: str, name: str, group: str) -> DataFrame:

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 # lookups are joined with a shuffle (sort-merge, or AQE's runtime choice).
 BROADCAST_MAX_ROWS = 200_000
 
-# Outcome of each size check, by session and canonical plan, so that a
-# lookup used by several joins of one session is counted once.
-_CHECKED: dict[tuple, bool] = {}
-
 
 def is_bounded(frame: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``frame`` holds at most ``max_rows`` rows, checked with a
     count that stops after ``max_rows + 1`` rows."""
-    key = (id(frame.sparkSession), frame.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = frame.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
+    return frame.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_bounded(

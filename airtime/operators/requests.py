@@ -15,10 +15,12 @@ REQUEST_FIELDS = ("year", "month", "advertiser", "no_po", "type_order", "client"
 TEXT_FIELDS = ("year", "month", "advertiser", "no_po", "type_order")
 LIST_FIELDS = ("client", "cc")
 
-_YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-_DIGITS = r"^[0-9]+$"
-_PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-_ASCII_HEX = r"^([0-7][0-9A-F])*$"
+# "\z" is the very end; "$" would let a final line break pass.
+_YEAR = r"^(?!0000)[0-9]{4}\z"
+_YEAR_MONTH = r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\z"
+_DIGITS = r"^[0-9]+\z"
+_PADDED_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+_ASCII_HEX = r"^([0-7][0-9A-F])*\z"
 
 
 def _check(missing: Column, wrong_type: Column, unparsable: Column | None = None) -> Column:
@@ -72,7 +74,7 @@ def _checked(raw: DataFrame) -> DataFrame:
         checks[name] = (F.col(f"_missing_{name}"), F.coalesce(wrong, F.lit(True)))
 
     unparsable = {
-        "year": ~year.rlike(r"^[0-9]{4}$"),
+        "year": ~year.rlike(_YEAR),
         "month": ~year_month.rlike(_YEAR_MONTH),
         "advertiser": ~advertiser.rlike(_DIGITS) | advertiser.try_cast("bigint").isNull(),
         "no_po": F.coalesce(~F.hex(po_bytes).rlike(_ASCII_HEX), F.lit(True)),

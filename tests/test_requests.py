@@ -58,3 +58,13 @@ def test_rejections_name_the_first_fault(raw):
 
 def test_resent_payload_is_found(raw):
     assert [tuple(r) for r in repeated_requests(raw).collect()] == [(16, 1)]
+
+
+def test_final_line_breaks_and_year_zero_fail_their_request_only(spark):
+    fields = [("year", '"2024"', '"2024\\n"'), ("year", '"2024"', '"0000"'), ("month", '"3"', '"03\\n"'), ("advertiser", '"42"', '"42\\n"'), ("no_po", '"UE8vMQ=="', '"UE8vMQ==\\n"')]
+    at = dt.datetime(2024, 4, 2)
+    rows = [(i, at, GOOD.replace(f'"{name}":{good}', f'"{name}":{bad}')) for i, (name, good, bad) in enumerate(fields)]
+    raw = spark.createDataFrame([*rows, (9, at, GOOD)], REPORT_REQUESTS)
+    got = {r.request_id: (r.field, r.reason) for r in request_rejections(raw).collect()}
+    assert got == {i: (name, "unparsable") for i, (name, _, _) in enumerate(fields)}
+    assert [r.request_id for r in parse_requests(raw).where("is_valid").collect()] == [9]
