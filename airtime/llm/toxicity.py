@@ -38,6 +38,8 @@ BEGINNINGS = (4, 5, 6)
 #: Documents of the base rate that each word's counts are mixed with, and the
 #: probability from which a word counts as a sign.
 PRIOR_DOCUMENTS, LEAST_SIGN = 3.0, 0.4
+#: A sign's toxic documents must be exp(EVIDENCE) times likelier than by the base rate.
+EVIDENCE = 9.2
 #: Longest disguised token that is decoded, in characters; words are shorter.
 LONGEST_TOKEN = 60
 
@@ -232,11 +234,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     joined = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     rate = chosen.agg(F.avg("label")).first()[0] or 0.0
     chance = (F.col("toxic") + rate * PRIOR_DOCUMENTS) / (F.col("n") + PRIOR_DOCUMENTS)
+    evidence = F.col("toxic") * F.log(F.col("toxic") / F.col("n") / max(rate, 1e-9))
     found = (
         joined.mapInArrow(count, "sign long, n long, toxic long")
         .groupBy("sign")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where("toxic > 1")
+        .where(evidence >= EVIDENCE)
         .select("sign", chance.alias("chance"))
         .where(F.col("chance") >= LEAST_SIGN)
         .toPandas()
