@@ -9,10 +9,12 @@ n-grams times its transpose, of which only a part is ever formed:
   hash.  Two sets that are similar enough share one of their first n-grams,
   where "first" follows from the size of each set, so only these entries are
   multiplied.
-* A first product links every row to one row that shares much with it.  Once
-  those links are verified, a group of near copies is one component, and the
-  second product forms pairs between components only.  A group of any size
-  therefore costs as much as it has rows, not as it has pairs.
+* A first product links every row to one row that shares much with it and has
+  little of its own, as the original of a group of edited copies.  Once those
+  links are verified, most of such a group is one component, and the second
+  product forms pairs between components only.
+* A row with many n-grams of its own cannot overlap enough with a set of its
+  size.  That bound holds pairs back before they are formed.
 * The second product adds up the overlap of each pair and discards pairs
   whose overlap, with all that could follow, is below the bound that their
   sizes set.  What remains is verified on the whole sets.
@@ -93,30 +95,39 @@ def _common_ngrams(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray
     return grams[order], order
 
 
-def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The part of a sorted set that a similar set must share an n-gram with."""
+def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
+    """The part of a sorted set that a similar set must share an n-gram with,
+    and the place of its last n-gram in the order of all n-grams."""
+    if not len(grams):
+        return grams, 0
     size = len(grams)
     count = size - (percent * size + 99) // 100 + 1
     known, rank = common
     if not len(known):
-        return grams[:count]
+        return grams[:count], int(grams[count - 1]) >> 2
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
     is_common = known[at] == grams
-    last = np.argsort(-rank[at[is_common]])
-    return np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
+    ranks = rank[at[is_common]]
+    last = np.argsort(-ranks)
+    first = np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
+    n_common = count - (size - len(ranks))
+    end = (1 << 62) + MOST_COMMON - int(ranks[last[n_common - 1]]) if n_common > 0 else int(first[-1]) >> 2
+    return first, end
 
 
 def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
-    """One row per document: a row number, the size and digest of its set, and its first n-grams."""
+    """One row per document: a row number, the size and digest of its set, its first n-grams and where they end."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            size, digest, first = [], [], []
+            size, digest, first, ends = [], [], [], []
             for grams in ngram_sets(batch.column(1).to_pylist(), n):
                 size.append(len(grams))
                 digest.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                first.append(_first_ngrams(grams, common, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
+                part, end = _first_ngrams(grams, common, percent)
+                first.append(part.view(np.int64))
+                ends.append(end)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)
             values = np.concatenate(first) if first else np.zeros(0, np.int64)
             yield pa.record_batch(
@@ -126,12 +137,13 @@ def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, p
                     "size": np.array(size, np.int64),
                     "digest": pa.array(digest, pa.binary()),
                     "first": pa.ListArray.from_arrays(offsets, values),
+                    "end": np.array(ends, np.int64),
                 }
             )
             row += len(size)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>"
+    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>, end long"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -170,6 +182,19 @@ def _sizes_allow(a: str, b: str, percent: int) -> F.Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
+def _may_link(a: str, b: str, percent: int) -> F.Column:
+    """Whether rows within the bounds in columns ``a`` and ``b`` can be similar.
+
+    Of two sets, the one whose first n-grams end earlier has all that they
+    share up to there among them, so its bound on the partner's size holds."""
+    a_decides = (F.col(f"{a}.early") <= F.col(f"{b}.late")) & (percent * F.col(f"{b}.small") <= F.col(f"{a}.reach"))
+    b_decides = (F.col(f"{b}.early") <= F.col(f"{a}.late")) & (percent * F.col(f"{a}.small") <= F.col(f"{b}.reach"))
+    sizes = (100 * F.col(f"{a}.large") >= percent * F.col(f"{b}.small")) & (
+        100 * F.col(f"{b}.large") >= percent * F.col(f"{a}.small")
+    )
+    return sizes & (a_decides | b_decides)
+
+
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents``.
 
@@ -186,8 +211,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = (
         rows.where("size > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("row", "doc_id", "size")).alias("of"), F.min("doc_id").alias("smallest"))
-        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size")
+        .agg(F.min(F.struct("row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
+        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size", "of.end")
     )
     groups = written_once(groups, "equal_sets")
 
@@ -195,18 +220,31 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     grams = rows.select(F.explode("first").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     entries = rows.select(F.col("row").alias("node"), F.explode("first").alias("gram")).join(shared, "gram")
-    entries = written_once(entries.join(groups.select("node", "size"), "node"), "shared_entries")
-    hubs = entries.groupBy("gram").agg(F.min(F.struct("node", "size")).alias("hub"), F.max("node").alias("last"))
-    entries = entries.join(hubs.where("hub.node < last").drop("last"), "gram")
+    entries = written_once(entries.join(groups.select("node"), "node"), "shared_entries")
+    several = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
+    entries = entries.join(several, "gram")
+    counts = written_once(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
+    # ``reach`` is ``percent`` times the largest size that a similar set can have.
+    most = F.col("n") + F.floor((percent * F.col("size") + 99) / 100) - 1
+    bounds = F.struct(
+        F.col("size").alias("small"),
+        F.col("size").alias("large"),
+        ((100 + percent) * most - percent * F.col("size")).alias("reach"),
+        F.col("end").alias("early"),
+        F.col("end").alias("late"),
+    )
+    sized = counts.select("node", "size", (F.col("n") / F.col("size")).alias("share"), bounds.alias("bounds"))
+    entries = written_once(entries.join(sized, "node"), "sized_entries")
+    hubs = entries.groupBy("gram").agg(F.max(F.struct("share", "node", "size")).alias("hub"))
 
     # Whole sets are read for rows that share enough to have a likely partner.
-    likely = entries.groupBy("node").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    likely = likely.where(F.col("n") >= LIKELY_SHARE * first_share * F.col("size")).select("node")
+    likely = counts.where(F.col("n") >= LIKELY_SHARE * first_share * F.col("size")).select("node")
     sets = written_once(_sets_of(documents, groups.join(likely, "node"), n), "whole_sets")
 
     # First product: each row with the hub that it shares most with.
     close = (
-        entries.where((F.col("node") != F.col("hub.node")) & _sizes_allow("size", "hub.size", percent))
+        entries.join(hubs, "gram")
+        .where((F.col("node") != F.col("hub.node")) & _sizes_allow("size", "hub.size", percent))
         .groupBy("node", F.col("hub.node").alias("hub"))
         .agg(F.count("*").alias("overlap"), F.first("size").alias("size"))
         .where(F.col("overlap") >= CLOSE_SHARE * first_share * F.col("size"))
@@ -219,20 +257,28 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # Second product: pairs of rows in different components.
     labelled = entries.join(labels, "node", "left").select(
-        "gram", "node", "size", F.coalesce("label", "node").alias("label")
+        "gram", "node", "size", "bounds", F.coalesce("label", "node").alias("label")
+    )
+    widest = F.struct(
+        F.min("bounds.small").alias("small"),
+        F.max("bounds.large").alias("large"),
+        F.max("bounds.reach").alias("reach"),
+        F.min("bounds.early").alias("early"),
+        F.max("bounds.late").alias("late"),
     )
-    parts = labelled.groupBy("gram", "label").agg(F.count("*").alias("n"))
+    parts = labelled.groupBy("gram", "label").agg(widest.alias("bounds"))
     across = (
-        parts.select("gram", F.col("label").alias("label_a"))
-        .join(parts.select("gram", F.col("label").alias("label_b")), "gram")
-        .where("label_a < label_b")
+        parts.select("gram", F.col("label").alias("label_a"), F.col("bounds").alias("part_a"))
+        .join(parts.select("gram", F.col("label").alias("label_b"), F.col("bounds").alias("part_b")), "gram")
+        .where((F.col("label_a") < F.col("label_b")) & _may_link("part_a", "part_b", percent))
+        .select("gram", "label_a", "label_b")
     )
-    side = lambda x: labelled.select("gram", F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("label").alias(f"label_{x}"))
+    side = lambda x: labelled.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "bounds", "label")])
     unlinked = (
         across.join(side("a"), ["gram", "label_a"])
         .join(side("b"), ["gram", "label_b"])
-        .where(_sizes_allow("size_a", "size_b", percent))
-        .groupBy("a", "b", "size_a", "size_b")
+        .where(_may_link("bounds_a", "bounds_b", percent))
+        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
         .agg(F.count("*").alias("overlap"))
     )
     # An n-gram outside the first ones of a row can add at most the rest of that row.
