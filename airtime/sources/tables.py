@@ -20,8 +20,14 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Reads one input table with its declared schema (column pruning and
-    filter pushdown reach the Parquet scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    filter pushdown reach the Parquet scan).  A declared column that is not
+    stored is an error; a declared schema alone would read it as NULL."""
+    path = table_path(base, name)
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [field.name for field in SCHEMAS[name].fields if field.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_jdbc_table(

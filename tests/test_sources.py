@@ -32,3 +32,10 @@ def test_lookup_scan_reads_every_lookup(spark):
     tables = data_dir("sf0.001")
     names = {r.table_name for r in jobs.lookup_scan(spark, tables).select("table_name").distinct().collect()}
     assert names == set(SCHEMAS) - {"spots", "report_requests"}
+
+
+def test_missing_column_fails_instead_of_reading_null(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    read_table(spark, data_dir("sf0.001"), "spots").drop("net").write.parquet(f"{base}/spots.parquet")
+    with pytest.raises(ValueError, match="net"):
+        read_table(spark, base, "spots")
