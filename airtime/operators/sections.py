@@ -18,7 +18,7 @@ from airtime.functions.calendar import (
     weekday_name,
     weekday_order,
 )
-from airtime.functions.display import cprp_text, whole_number
+from airtime.functions.display import cprp_text, two_decimals, whole_number
 from airtime.functions.keys import program_key
 from airtime.functions.measures import cprp, millions
 from airtime.operators.enrich import CAMPAIGN, CAMPAIGN_SPOT_KEY
@@ -125,6 +125,13 @@ def daypart_grid(cells: DataFrame, key: str = "request_id") -> DataFrame:
     )
 
 
+def grid_display(grid: DataFrame) -> DataFrame:
+    """The matrix as the heatmap labels it: two decimals, and empty text where
+    a daypart had no spots on that weekday."""
+    cells = [F.coalesce(two_decimals(F.col(name)), F.lit("")).alias(name) for name in WEEKDAY_COLUMNS]
+    return grid.select("request_id", "daypart", "daypart_order", *cells)
+
+
 def grid_axes(cells: DataFrame) -> DataFrame:
     """Per request, the daypart labels present (by daypart order, then label)
     and the weekday names present (by weekday order), comma-joined."""
@@ -350,3 +357,14 @@ def campaign_summary(requests: DataFrame, summaries_x: DataFrame) -> DataFrame:
     campaign has no rows."""
     joined = requests.join(summaries_x, CAMPAIGN, "left")
     return joined.select("request_id", *summary_measures())
+
+
+def summary_display(summary: DataFrame) -> DataFrame:
+    """The four totals as the summary table shows them: whole numbers."""
+    return summary.select(
+        "request_id",
+        whole_number(F.col("net_m")).alias("net"),
+        whole_number(F.col("ntc_net_m")).alias("ntc_net"),
+        whole_number(F.col("grp")).alias("grp"),
+        cprp_text(F.col("cprp"), F.col("net_m")).alias("cprp"),
+    )

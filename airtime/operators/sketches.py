@@ -13,31 +13,24 @@ from airtime.functions.calendar import month_start
 
 # Accuracy of the quantile summaries: rank error at most 1/ACCURACY of n.
 QUANTILE_ACCURACY = 10_000
+# Base-2 logarithm of the distinct-count sketches' number of buckets.
+SKETCH_SIZE = 14
 
 
 def approx_distinct_campaigns(current: DataFrame) -> DataFrame:
-    """Distinct (advertiser, purchase order) pairs per month and channel.
-
-    Counted exactly with two aggregations: the first, combined map-side,
-    reduces spots to one row per month, channel and campaign; the second
-    counts them.  A HyperLogLog sketch would shuffle less, but at the small
-    cardinalities most channel months have, a single register collision
-    already costs more than the 5% the estimate may be off, while the
-    campaign-level rows are a small fraction of the spots.
-    """
+    """Estimated distinct (advertiser, purchase order) pairs per month and
+    channel: one mergeable HyperLogLog sketch a group, combined map-side, so
+    spots are never shuffled by campaign.  A sketch this size counts a few
+    hundred values exactly and errs by under 1% (one deviation) beyond."""
     placed = current.filter(
         F.col("air_date").isNotNull()
         & F.col("channel_id").isNotNull()
         & F.col("advertiser_id").isNotNull()
         & F.col("po_no").isNotNull()
     )
-    return (
-        placed.select(
-            month_start(F.col("air_date")).alias("month_start"), "channel_id", "advertiser_id", "po_no"
-        )
-        .distinct()
-        .groupBy("month_start", "channel_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_campaigns"))
+    campaign = F.concat_ws(":", F.col("advertiser_id").cast("string"), "po_no")
+    return placed.groupBy(month_start(F.col("air_date")).alias("month_start"), "channel_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(campaign, F.lit(SKETCH_SIZE))).cast("double").alias("est_campaigns")
     )
 
 

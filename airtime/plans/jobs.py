@@ -7,6 +7,8 @@ the tables it needs, with declared schemas.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators import enrich, lookups, requests, sections, spot_log
@@ -18,6 +20,11 @@ def _run(spark: SparkSession, tables_dir: str) -> PostBuy:
     return PostBuy(Tables(spark, tables_dir))
 
 
+def _run_of_requests(spark: SparkSession, tables_dir: str) -> PostBuy:
+    """A run that aggregates the requested campaigns only."""
+    return _run(spark, tables_dir).for_requested_campaigns()
+
+
 # Sources and the spot table ---------------------------------------------------
 
 
@@ -42,7 +49,7 @@ def spot_log_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
     from airtime.streaming import spot_table
 
     out = out_dir or output_dir(spark, "spot_table", tables_dir)
-    spot_table.merge_spot_batch(Tables(spark, tables_dir).spots, f"{out}/spots")
+    spot_table.merge_spot_batch(Tables(spark, tables_dir).spots, f"{out}/spots", f"{out}/staged/{uuid.uuid4().hex}")
     table = spark.read.schema(spot_table.SPOT_TABLE_SCHEMA).parquet(f"{out}/spots")
     return table.select(*spot_log.SPOT_COLUMNS)
 
@@ -145,7 +152,7 @@ def campaign_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current spots of each valid request's month, advertiser and PO."""
     from airtime.operators.campaigns import campaign_spots as spots_of_requests
 
-    pb = _run(spark, tables_dir)
+    pb = _run_of_requests(spark, tables_dir)
     return spots_of_requests(pb.requests, pb.current)
 
 
@@ -153,7 +160,7 @@ def campaign_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid request's weighted, classified spots of its order type."""
     from airtime.operators.campaigns import campaign_base as base_of_requests
 
-    pb = _run(spark, tables_dir)
+    pb = _run_of_requests(spark, tables_dir)
     return base_of_requests(pb.requests, pb.rows)
 
 
@@ -161,47 +168,57 @@ def campaign_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).daily_delivery
+    return _run_of_requests(spark, tables_dir).daily_delivery
 
 
 def daypart_weekday_grp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).daypart_weekday_grp
+    return _run_of_requests(spark, tables_dir).daypart_weekday_grp
 
 
 def daypart_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).daypart_grid
+    return _run_of_requests(spark, tables_dir).daypart_grid
 
 
 def grid_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).grid_axes
+    return _run_of_requests(spark, tables_dir).grid_axes
 
 
 def brand_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).brand_review
+    return _run_of_requests(spark, tables_dir).brand_review
 
 
 def program_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).program_review
+    return _run_of_requests(spark, tables_dir).program_review
 
 
 def brand_review_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sections.review_display(_run(spark, tables_dir).brand_review, "brand_name")
+    return sections.review_display(_run_of_requests(spark, tables_dir).brand_review, "brand_name")
 
 
 def program_review_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sections.review_display(_run(spark, tables_dir).program_review, "program_name")
+    return sections.review_display(_run_of_requests(spark, tables_dir).program_review, "program_name")
 
 
 def ntc_by_rate_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).ntc_by_rate_flag
+    return _run_of_requests(spark, tables_dir).ntc_by_rate_flag
 
 
 def ntc_by_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).ntc_by_order_type
+    return _run_of_requests(spark, tables_dir).ntc_by_order_type
 
 
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).campaign_summary
+    return _run_of_requests(spark, tables_dir).campaign_summary
+
+
+def campaign_summary_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four totals of each request as its report shows them."""
+    return _run_of_requests(spark, tables_dir).campaign_summary_display
+
+
+def daypart_grid_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's GRP matrix as its heatmap labels the cells."""
+    return _run_of_requests(spark, tables_dir).daypart_grid_display
 
 
 def advertiser_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +230,7 @@ def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).request_status
+    return _run_of_requests(spark, tables_dir).request_status
 
 
 def report_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +242,7 @@ def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grp_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).grp_reconciliation
+    return _run_of_requests(spark, tables_dir).grp_reconciliation
 
 
 # Every campaign at once ---------------------------------------------------------------
@@ -359,15 +376,16 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def postbuy_report_single(
     spark: SparkSession,
     tables_dir: str,
-    request_id: int | None = None,
+    request_id: int = 0,
     payload: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Builds the report of one request payload, as an on-demand call does.
 
     Without arguments the earliest received request of the request table is
-    served.  The request's sections are written under its own folder; the
-    spot log is narrowed to the request's month before any work.
+    served; a payload without an id is served as request 0.  The request's
+    sections replace its own folder; the spot log is narrowed to the request's
+    month before any work.
     """
     from pyspark.sql import functions as F
 
@@ -388,14 +406,14 @@ def postbuy_report_single(
     )
     narrowed, _ = report_batch.single_request_tables(tables, one)
     out = out_dir or f"{output_dir(spark, 'single_reports', tables_dir)}/request_id={request_id}"
-    return report_batch.postbuy_report_batch(PostBuy(narrowed, report_requests=one), out)
+    return report_batch.postbuy_report_batch(PostBuy(narrowed, report_requests=one), out, sole_owner=True)
 
 
 def campaign_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested report row per request."""
     from airtime.plans import report_batch
 
-    return report_batch.campaign_reports(_run(spark, tables_dir))
+    return report_batch.campaign_reports(_run_of_requests(spark, tables_dir))
 
 
 # Sketches, identity groups, forecasting and anomalies ---------------------------------
@@ -472,7 +490,7 @@ def streaming_spot_upsert(
     from airtime.streaming.sources import stream_table
 
     out = out_dir or output_dir(spark, "spot_upsert", tables_dir)
-    writer = spot_table.SpotTableWriter(f"{out}/spots")
+    writer = spot_table.SpotTableWriter(f"{out}/spots", f"{out}/staged")
     stream = stream_table(spark, tables_dir, "spots", max_files_per_trigger)
     spot_table.start_spot_merge(stream, writer, f"{out}/checkpoint").awaitTermination()
     return spark.read.schema(spot_table.SPOT_TABLE_SCHEMA).parquet(f"{out}/spots").select(*SPOT_COLUMNS)
@@ -490,7 +508,7 @@ def streaming_daily_delivery(
     out = out_dir or output_dir(spark, "daily_delivery_stream", tables_dir)
     pb = _run(spark, tables_dir)
     lookups = {"duration_weights": pb.tables.duration_weights, "type_map": pb.type_map}
-    writer = spot_table.SpotTableWriter(f"{out}/spots", f"{out}/daily", lookups)
+    writer = spot_table.SpotTableWriter(f"{out}/spots", f"{out}/staged", f"{out}/daily", lookups)
     stream = stream_table(spark, tables_dir, "spots", max_files_per_trigger)
     spot_table.start_spot_merge(stream, writer, f"{out}/checkpoint").awaitTermination()
     columns = ["month_start", "advertiser_id", "po_no", "order_type", "air_date", "spots_30", "grp"]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators import enrich, header, lookups, requests, sections, spot_log
-from airtime.operators.enrich import CAMPAIGN
+from airtime.operators.enrich import CAMPAIGN, CAMPAIGN_SPOT_KEY
+from airtime.operators.joins import broadcast_if_bounded
 from airtime.sources.tables import Tables
 
 REPORT_COLUMNS = [
@@ -60,6 +61,16 @@ class PostBuy:
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
         return self
 
+    def for_requested_campaigns(self) -> "PostBuy":
+        """The same run over the spots of the requested campaigns only, cut
+        before weights, types and sums are computed.  The months on air still
+        come from all current spots, as any advertiser's spot counts there."""
+        wanted = broadcast_if_bounded(self.requests.select(*CAMPAIGN_SPOT_KEY).distinct())
+        asked = spot_log.placed_spots(self.current).join(wanted, CAMPAIGN_SPOT_KEY, "left_semi")
+        run = PostBuy(self.tables, self._report_requests, asked.select(*spot_log.SPOT_COLUMNS))
+        run.__dict__.update(parsed=self.parsed, months=self.months)
+        return run
+
     # inputs ---------------------------------------------------------------
     @cached_property
     def report_requests(self) -> DataFrame:
@@ -178,6 +189,14 @@ class PostBuy:
     def campaign_summary(self) -> DataFrame:
         return sections.campaign_summary(self.requests, self.summaries_x)
 
+    @cached_property
+    def campaign_summary_display(self) -> DataFrame:
+        return sections.summary_display(self.campaign_summary)
+
+    @cached_property
+    def daypart_grid_display(self) -> DataFrame:
+        return sections.grid_display(self.daypart_grid)
+
     # identity and status ----------------------------------------------------------
     @cached_property
     def advertiser_lookup(self) -> DataFrame:

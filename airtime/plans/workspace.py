@@ -63,11 +63,12 @@ def written_once(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{shared_root(spark)}/airtime/steps/{uuid.uuid4().hex}/{label}"
     frame.write.parquet(path)
-    atexit.register(_remove, spark, path)
+    atexit.register(remove_own, spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this process has written itself."""
     jvm = spark.sparkContext._jvm
     if jvm is not None:
         folder = jvm.org.apache.hadoop.fs.Path(path)

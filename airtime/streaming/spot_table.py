@@ -1,16 +1,17 @@
 """The current spot table, merged from a stream of spot-log loads, and the
 daily delivery table maintained from it.
 
-Each micro-batch is merged by ``foreachBatch``: the batch is reduced to its
-latest version per spot, the months it touches are found (the months of its
-spots and of their stored versions, so a spot whose air date moved is
-removed from its old month), those months are read back from the table
-(partition pruning), merged with the batch keeping the greatest
-``loaded_at`` per spot, checkpointed, and written over exactly those months
-with dynamic partition overwrite.  An older version arriving after a newer
-one cannot win, an exact repeat changes nothing, and replaying a batch after
-a restart rewrites the same rows, so the table equals the latest version of
-every spot whatever the batch boundaries.
+Each micro-batch is merged by ``foreachBatch`` in two steps.  First the merge
+is staged: the batch is reduced to its latest version per spot, the months it
+touches are found (the months of its spots and of their stored versions, so a
+spot whose air date moved leaves its old month), those months are merged
+keeping the greatest ``loaded_at`` per spot, and the result is written beside
+the table, its list of months last.  Then the staged rows replace those
+months.  A stop during the second step can damage the table but not the staged
+rows: the replayed batch finds its staged merge complete and only replaces the
+months again.  An older version arriving after a newer one cannot win and an
+exact repeat changes nothing, so the table equals the latest version of every
+spot whatever the batch boundaries.
 
 The daily table is rebuilt for the same touched months from the merged spot
 table, so a correction replaces its earlier contribution and a late spot
@@ -19,6 +20,8 @@ updates its past date.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +29,9 @@ from pyspark.sql import types as T
 from airtime.functions.calendar import month_start
 from airtime.operators import enrich, sections
 from airtime.operators.spot_log import SPOT_COLUMNS, current_spots
-from airtime.plans.report_batch import write_partitioned
-from airtime.plans.workspace import ensure_checkpoint_dir
+from airtime.plans.month_tables import distinct_months, in_months, read_if_exists, replace_months
+from airtime.plans.workspace import remove_own
 from airtime.sources.schemas import SPOTS
-from airtime.streaming.sources import read_if_exists
 
 SPOT_TABLE_SCHEMA = T.StructType(SPOTS.fields + [T.StructField("month_start", T.DateType(), True)])
 
@@ -38,55 +40,80 @@ def _with_month(frame: DataFrame) -> DataFrame:
     return frame.withColumn("month_start", month_start(F.col("air_date")))
 
 
-def merge_spot_batch(batch: DataFrame, table: str) -> DataFrame:
-    """Merges one batch of spot versions into the table at ``table`` and
-    returns the months (``month_start``) it rewrote."""
+def stage_merge(batch: DataFrame, table: str, staging: str) -> None:
+    """Writes the merge of ``batch`` with the table's touched months to
+    ``staging``; the list of months, written last, marks it as complete."""
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    incoming = _with_month(current_spots(batch))
+    _with_month(current_spots(batch)).write.mode("overwrite").parquet(f"{staging}/incoming")
+    incoming = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/incoming")
+    touched = incoming.select("month_start")
+    merged = incoming
     stored = read_if_exists(spark, table, SPOT_TABLE_SCHEMA)
-    if stored is None:
-        merged = incoming
-    else:
+    if stored is not None:
         moved_from = stored.join(incoming.select("spot_id"), "spot_id", "left_semi").select("month_start")
-        touched = incoming.select("month_start").unionByName(moved_from).distinct()
-        # Distinct calendar months: a few dozen rows at most.
-        months = F.broadcast(touched.withColumnRenamed("month_start", "_month"))
-        existing = stored.join(months, stored["month_start"].eqNullSafe(months["_month"]), "left_semi")
+        touched = spark.createDataFrame(
+            [(month,) for month in distinct_months(touched.unionByName(moved_from))], touched.schema
+        )
+        existing = stored.where(in_months(distinct_months(touched)))
         merged = _with_month(
             current_spots(existing.select(*SPOT_COLUMNS).unionByName(incoming.select(*SPOT_COLUMNS)))
         )
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, table)
-    return merged.select("month_start").distinct().checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    touched.distinct().coalesce(1).write.mode("overwrite").parquet(f"{staging}/months")
+
+
+def merge_spot_batch(
+    batch: DataFrame, table: str, staging: str, then: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Merges one batch of spot versions into the table at ``table``, then
+    calls ``then`` with the months (``month_start``) it touched, emptied ones
+    included.
+
+    ``staging`` belongs to this batch alone: a merge found complete there was
+    left by a stopped run and is applied again instead of being computed from
+    the table.  What this call stages it removes at its end."""
+    spark = batch.sparkSession
+    month = T.StructType([SPOT_TABLE_SCHEMA["month_start"]])
+    left_over = read_if_exists(spark, f"{staging}/months", month) is not None
+    if not left_over:
+        stage_merge(batch, table, staging)
+    months = spark.read.schema(month).parquet(f"{staging}/months")
+    replace_months(spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged"), table, months)
+    if then is not None:
+        then(months)
+    if not left_over:
+        remove_own(spark, staging)
 
 
 def rebuild_daily(spark, table: str, months: DataFrame, lookups, daily_table: str) -> None:
     """Recomputes every campaign's daily SPOT and GRP for ``months`` from the
-    merged spot table and writes them over those months."""
+    merged spot table and makes them the content of those months."""
     stored = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(table)
-    wanted = F.broadcast(months.withColumnRenamed("month_start", "_month"))
-    current = stored.join(wanted, stored["month_start"].eqNullSafe(wanted["_month"]), "left_semi").select(
-        *SPOT_COLUMNS
-    )
+    current = stored.where(in_months(distinct_months(months))).select(*SPOT_COLUMNS)
     rows = enrich.campaign_rows(current, lookups["duration_weights"], lookups["type_map"])
     daily = sections.all_campaign_daily_delivery(sections.campaign_daily(rows))
-    write_partitioned(daily, daily_table)
+    replace_months(daily, daily_table, months)
 
 
 class SpotTableWriter:
     """``foreachBatch`` function merging batches into the spot table and,
-    when ``daily_table`` is given, refreshing the daily delivery table."""
+    when ``daily_table`` is given, refreshing the daily delivery table.
 
-    def __init__(self, table: str, daily_table: str | None = None, lookups: dict | None = None):
+    ``staging`` is a folder kept with the stream's checkpoint, as it is
+    addressed by the stream's batch ids."""
+
+    def __init__(self, table: str, staging: str, daily_table: str | None = None, lookups: dict | None = None):
         self.table = table
+        self.staging = staging
         self.daily_table = daily_table
         self.lookups = lookups
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        months = merge_spot_batch(batch, self.table)
+        merge_spot_batch(batch, self.table, f"{self.staging}/batch_id={batch_id}", self._refresh_daily)
+
+    def _refresh_daily(self, months: DataFrame) -> None:
         if self.daily_table is not None:
-            rebuild_daily(batch.sparkSession, self.table, months, self.lookups, self.daily_table)
+            rebuild_daily(months.sparkSession, self.table, months, self.lookups, self.daily_table)
 
 
 def start_spot_merge(stream: DataFrame, writer: SpotTableWriter, checkpoint: str, available_now: bool = True):

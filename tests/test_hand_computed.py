@@ -4,12 +4,15 @@ program, NULL daypart, other order type, unmapped flag, next month, other
 advertiser, other purchase order) and the sections worked out by hand."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from airtime.operators.sections import review_display
+from airtime.operators.sections import grid_display, review_display, summary_display
 from airtime.plans.postbuy import PostBuy
+from airtime.plans.report_batch import campaign_reports, postbuy_report_batch
 from airtime.sources.schemas import SCHEMAS
 from airtime.sources.tables import Tables
 
@@ -135,3 +138,53 @@ def test_manifest_greets_contact_without_adding_a_recipient(report):
         "a@example.com",
         "Sari",
     )
+
+
+def test_summary_and_grid_as_displayed(report, spark):
+    assert tuple(report.campaign_summary_display.first())[1:] == ("24", "6", "4", "6")
+    rows = _rows(report.daypart_grid_display.drop("request_id"), "daypart_order")
+    assert rows[1] == ("NPT(06-18)", 2, "0.50", "", "", "", "", "", "")
+    grid = spark.createDataFrame(
+        [(1, "PT", 3, 0.125, 0.375, 2.675, -0.001, -1.5, 12345678.0, None)], report.daypart_grid.schema
+    )
+    assert tuple(grid_display(grid).first())[3:] == ("0.12", "0.38", "2.67", "-0.00", "-1.50", "12345678.00", "")
+    totals = spark.createDataFrame([(1, 12.5, 13.5, -0.2, None)], report.campaign_summary.schema)
+    assert tuple(summary_display(totals).first())[1:] == ("12", "14", "-0", "inf")
+
+
+def test_nested_report(report):
+    row = campaign_reports(report).first()
+    assert (row.request_id, row.status, row.header.advertiser_name, row.header.po_no) == (1, "ok", "Acme", "PO/1")
+    assert tuple(row.summary) == (24.5, 6.5, 4.0, 6.125)
+    assert [tuple(day) for day in row.daily] == _rows(report.daily_delivery.drop("request_id"), "day_of_month")
+    assert [cell.daypart for cell in row.grid] == ["NPT(00-06)", "NPT(06-18)", "PT(18-22)", "NPT(22-24)"]
+    assert [(b.brand_name, b.channel_name, b.net_m) for b in row.brand_review] == [
+        ("Alpha", "One", 12.5), ("Alpha", "Two", 1.0), ("Beta", "One", 3.0), ("Beta", "Two", 8.0)
+    ]
+    assert [p.program_name for p in row.program_review] == ["Filler", "Film", "Film Rerun", "News"]
+
+
+def test_nested_report_of_a_request_without_spots(report, spark):
+    other = spark.createDataFrame([(2, LOADED, PAYLOAD.replace('"11"', '"10"'))], SCHEMAS["report_requests"])
+    row = campaign_reports(PostBuy(report.tables, other)).first()
+    assert (row.request_id, row.status) == (2, "no_period")
+    assert (row.daily, row.grid, row.brand_review, row.program_review) == ([], [], [], [])
+
+
+def test_only_requested_campaigns_are_kept(report):
+    narrowed = report.for_requested_campaigns()
+    assert narrowed.current.count() == 8
+    assert narrowed.report_rows.collect() == report.report_rows.collect()
+
+
+def test_rewritten_reports_hold_current_rows_only(report, spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    postbuy_report_batch(report, out)
+    december = report.tables.spots.withColumn("air_date", F.to_date(F.lit("2021-12-05")))
+    moved = PostBuy(report.tables.with_table("spots", december), report.report_requests)
+    assert postbuy_report_batch(moved, out).first().status == "no_period"
+    for name in ("daily", "grid", "brand", "program"):
+        assert spark.read.schema(moved.sections_by_month()[name].schema).parquet(f"{out}/{name}").count() == 0
+    later = spark.createDataFrame([(1, LOADED, PAYLOAD.replace('"11"', '"12"'))], SCHEMAS["report_requests"])
+    alone = postbuy_report_batch(PostBuy(moved.tables, later), out, sole_owner=True).collect()
+    assert [(r.request_id, r.month_start) for r in alone] == [(1, dt.date(2021, 12, 1))]
