@@ -291,6 +291,14 @@ def campaign_cumulative_grp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.campaign_cumulative_grp(_run(spark, tables_dir).daily_x)
 
 
+def campaign_pacing_vs_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery against plan for every planned campaign and day."""
+    from airtime.operators import pacing
+
+    pb = _run(spark, tables_dir)
+    return pacing.campaign_pacing(pb.tables.campaign_plans, pb.rows)
+
+
 def campaign_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import analytics
 

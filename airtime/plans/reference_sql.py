@@ -499,6 +499,35 @@ FROM daily
 WINDOW w AS (PARTITION BY month_start, advertiser_id, po_no, order_type ORDER BY air_date
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+CAMPAIGN_PACING_SQL = _ROWS + """,
+plans AS (
+  SELECT plan_month AS month_start, advertiser_id, po_no, order_type,
+         coalesce(sum(planned_grp), 0) AS pg, coalesce(sum(planned_net), 0) AS pn
+  FROM (SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY saved_at DESC) AS v FROM campaign_plans)
+  WHERE v = 1 AND advertiser_id IS NOT NULL AND po_no IS NOT NULL AND order_type IS NOT NULL
+  GROUP BY ALL
+),
+days AS (
+  SELECT *, CAST(unnest(generate_series(CAST(month_start AS TIMESTAMP), CAST(last_day(month_start) AS TIMESTAMP),
+                                        INTERVAL 1 DAY)) AS DATE) AS air_date
+  FROM plans
+),
+delivered AS (
+  SELECT d.month_start, d.advertiser_id, d.po_no, d.order_type, d.air_date, any_value(d.pg) AS pg,
+         any_value(d.pn) AS pn, coalesce(sum(r.grp), 0) AS g, coalesce(sum(r.net), 0) AS n
+  FROM days d LEFT JOIN campaign_rows r
+    ON r.month_start = d.month_start AND r.advertiser_id = d.advertiser_id AND r.po_no = d.po_no
+   AND r.order_type = d.order_type AND r.air_date <= d.air_date
+  GROUP BY ALL
+)
+SELECT month_start, advertiser_id, po_no, order_type, air_date,
+       CAST(pg AS DOUBLE) * (day(air_date) / day(last_day(air_date))) AS planned_grp, CAST(g AS DOUBLE) AS grp,
+       CASE WHEN pg <> 0 THEN CAST(g AS DOUBLE) / (CAST(pg AS DOUBLE) * (day(air_date) / day(last_day(air_date)))) END
+         AS grp_pace,
+       CAST(pn AS DOUBLE) / 1000000 * (day(air_date) / day(last_day(air_date))) AS planned_net_m,
+       CAST(n AS DOUBLE) / 1000000 AS net_m
+FROM delivered"""
+
 CAMPAIGN_FLIGHTS_SQL = _ROWS + """,
 daily AS (
   SELECT month_start, advertiser_id, po_no, order_type, air_date,
@@ -708,6 +737,7 @@ REFERENCE_SQL.update(
         "channel_daypart_weekday_grp": CHANNEL_DAYPART_WEEKDAY_GRP_SQL,
         "all_campaign_daily_delivery": ALL_CAMPAIGN_DAILY_DELIVERY_SQL,
         "campaign_cumulative_grp": CAMPAIGN_CUMULATIVE_GRP_SQL,
+        "campaign_pacing_vs_plan": CAMPAIGN_PACING_SQL,
         "campaign_flights": CAMPAIGN_FLIGHTS_SQL,
         "top_programs_per_channel": TOP_PROGRAMS_PER_CHANNEL_SQL,
         "share_of_voice": SHARE_OF_VOICE_SQL,

@@ -60,6 +60,17 @@ REPORT_REQUESTS = _schema(
     ("received_at", T.TimestampType()),
     ("payload", _STR),
 )
+# One row per saved version of a campaign's plan line.
+CAMPAIGN_PLANS = _schema(
+    ("plan_id", _LONG),
+    ("plan_month", T.DateType()),
+    ("advertiser_id", _LONG),
+    ("po_no", _STR),
+    ("order_type", _STR),
+    ("planned_grp", T.DecimalType(12, 4)),
+    ("planned_net", T.DecimalType(18, 2)),
+    ("saved_at", T.TimestampType()),
+)
 
 SCHEMAS = {
     "spots": SPOTS,
@@ -74,6 +85,7 @@ SCHEMAS = {
     "order_units": ORDER_UNITS,
     "staff": STAFF,
     "report_requests": REPORT_REQUESTS,
+    "campaign_plans": CAMPAIGN_PLANS,
 }
 
 # Lookups whose size does not grow with the spot log.

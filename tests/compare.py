@@ -22,6 +22,7 @@ TABLES = (
     "order_units",
     "staff",
     "report_requests",
+    "campaign_plans",
 )
 
 
