@@ -35,8 +35,3 @@ def as_double(value: Column) -> Column:
 def cprp(net_m: Column, grp_total: Column) -> Column:
     """Cost per rating point, a ratio of totals; NULL when GRP is 0 or NULL."""
     return F.when(grp_total != 0, net_m / grp_total)
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
-    return F.when(denominator != 0, numerator / denominator)

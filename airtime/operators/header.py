@@ -11,8 +11,6 @@ from airtime.operators.enrich import CAMPAIGN
 # Subject line of every report e-mail, followed by the period label.
 SUBJECT_PREFIX = "Report Postbuy "
 
-STATUSES = ("invalid_request", "unknown_advertiser", "no_period", "no_spots", "ok")
-
 
 def advertiser_lookup(requests: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Per valid request: whether the advertiser exists, and its smallest

@@ -88,17 +88,6 @@ SCHEMAS = {
     "campaign_plans": CAMPAIGN_PLANS,
 }
 
-# Lookups whose size does not grow with the spot log.
-FIXED_LOOKUPS = (
-    "channels",
-    "duration_weights",
-    "rate_flags",
-    "platforms",
-    "order_types",
-    "order_units",
-    "staff",
-)
-
 # Parsed report parameters, one row per request.
 PARSED_REQUESTS = _schema(
     ("request_id", _LONG),
