@@ -1,10 +1,11 @@
 """Rule-based cleaning, lines first: bad lines go, then documents that lose too much.
 
 A line fails when it is navigation (a separator between many short parts),
-boilerplate (a licence, cookie or copyright notice), mostly symbols, shouted,
-a repeat of an earlier line, or one word over and over.  A document is rejected when the fixed
-limits on words and repetition fail, or when its failing lines hold too much
-of its text.
+an entry or heading (short, without the punctuation of a sentence at its end),
+boilerplate (a licence, cookie or copyright notice), mostly symbols or
+punctuation, shouted, a repeat of an earlier line, or one word over and over.
+A document is rejected when the fixed limits on words and repetition fail, or
+when its failing lines hold too much of its text.
 
 Everything is made of Spark's own column functions and stays within a row, so
 nothing is shuffled.
@@ -28,6 +29,13 @@ MOST_LOST = 0.5
 
 #: Separators between the parts of a menu, how many make one, and the longest mean part.
 SEPARATOR, LEAST_SEPARATORS, LONGEST_PART = r"[|»>•·]", 3, 40
+#: A line of fewer characters must end like a sentence or a part of one; longer
+#: ones may be wrapped text.
+SHORT_LINE = 50
+#: What such a line ends with, and what may follow that.
+SENTENCE_ENDS, CLOSING = ".!?…,;。！？｡，；।॥؟؛۔։።", " \t\r\v\f\u00a0\u3000\"'”’“‘»«›‹)]}*_」』）】"
+#: Marks of punctuation that any line may have; with more, letters and digits must be as many.
+FREE_MARKS = 3
 #: Phrases of notices, in lower case.
 BOILERPLATE = [
     "all rights reserved",
@@ -99,8 +107,12 @@ def _failed_lines(lines: Column) -> Column:
 
     def fails(line: Column) -> Column:
         size, separators = F.length(line), F.regexp_count(line, F.lit(SEPARATOR))
+        marks = F.regexp_count(line, F.lit(r"\p{P}"))
+        last = F.right(F.rtrim(line, F.lit(CLOSING)), F.lit(1))
         return (
-            ((separators >= LEAST_SEPARATORS) & (size <= LONGEST_PART * separators))
+            ((size < SHORT_LINE) & ((last == "") | ~F.lit(SENTENCE_ENDS).contains(last)))
+            | ((marks > FREE_MARKS) & (marks > F.regexp_count(line, F.lit(r"[\p{L}\p{N}]"))))
+            | ((separators >= LEAST_SEPARATORS) & (size <= LONGEST_PART * separators))
             | (10 * F.regexp_count(line, F.lit(SYMBOL)) > size)
             | ((size > 20) & (F.upper(line) == line) & (F.lower(line) != line))
             | line.rlike(STUTTER)
