@@ -44,12 +44,18 @@ BOILERPLATE = [
     "privacy policy",
     "accept cookies",
     "accept all cookies",
-    "this work is licensed under",
+    "licensed under",
+    "licenced under",
     "copyright (c)",
     "copyright ©",
     "enable javascript",
     "click here to",
 ]
+#: Other notices of a licence, in lower case; "released under" alone can be said of anything.
+LICENCE = (
+    r"\b(?:released|distributed|published|provided|available|shared) under\b.{0,80}?"
+    r"\b(?:licen[cs]es?\b|cc0|cc[ -]by|creative commons|public domain|[al]?gpl|bsd|mit\b|apache|mozilla|mpl)"
+)
 #: The same word five times in a row.
 STUTTER = r"(?<!\S)(\S+)(?:\s+\1){4}(?!\S)"
 
@@ -116,7 +122,7 @@ def _failed_lines(lines: Column) -> Column:
             | (10 * F.regexp_count(line, F.lit(SYMBOL)) > size)
             | ((size > 20) & (F.upper(line) == line) & (F.lower(line) != line))
             | line.rlike(STUTTER)
-            | _let(F.lower(line), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE]))
+            | _let(F.lower(line), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE], low.rlike(LICENCE)))
         )
 
     return F.transform(lines, lambda line: F.struct(line.alias("line"), fails(line).alias("fails")))
