@@ -156,9 +156,13 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             digests = [hashlib.blake2b(x, digest_size=16).digest() for x in grams]
             yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "grams": pa.array(grams, pa.binary())})
 
-    wanted = documents.select("doc_id", "text").join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
+    named, nameless = nodes.where("doc_id IS NOT NULL"), nodes.where("doc_id IS NULL")
+    wanted = documents.select("doc_id", "text").join(named.select("doc_id").distinct(), "doc_id", "left_semi")
     found = wanted.select("text").mapInArrow(sets, "digest binary, grams binary")
-    return found.join(nodes.select("node", "digest"), "digest").select("node", "grams")
+    # A null id leads to no row, so all texts without one are read; of equal sets one stays.
+    others = documents.where("doc_id IS NULL").select("text").mapInArrow(sets, "digest binary, grams binary")
+    others = others.dropDuplicates(["digest"]).join(nameless.select("node", "digest"), "digest")
+    return found.join(named.select("node", "digest"), "digest").union(others).select("node", "grams")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +215,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = (
         rows.where("size > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
         .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size", "of.end")
     )
     groups = written_once(groups, "equal_sets")
