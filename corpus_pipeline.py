@@ -22,11 +22,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = ngram_jaccard.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    unique = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return unique.dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each near-duplicate group.
+
+    Ids may be null or repeated, so a document is known by its id and text."""
+    key = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    groups = ngram_jaccard.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
