@@ -13,6 +13,7 @@ toxic, and a text has that of its worst word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -40,6 +41,8 @@ BEGINNINGS = (4, 5, 6)
 PRIOR_DOCUMENTS, LEAST_SIGN = 3.0, 0.4
 #: A sign's toxic documents must be exp(EVIDENCE) times likelier than by the base rate.
 EVIDENCE = 9.2
+#: Symbols that may be punctuation around a word, and one character over and over.
+OUTER, TRIPLE, LONG_RUN = "!|+$@", re.compile(r"(.)\1\1", re.I), re.compile(r"(.)\1{3,}", re.I)
 #: Longest disguised token that is decoded, in characters; words are shorter.
 LONGEST_TOKEN = 60
 
@@ -80,11 +83,12 @@ def decoded(token: str, model: np.ndarray) -> str:
             runs[-1][1] += 1
         else:
             runs.append([char, 1])
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # A path is (path before, reading), so that long tokens take time in proportion.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for char, times in runs:
         readings = [r * k for r in LEET.get(char, char) for k in ((1, 2) if times > 2 else (times,))]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, word) in best.items():
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in best.items():
             for reading in readings:
                 x, y, gain = a, b, score
                 for letter in reading:
@@ -92,28 +96,46 @@ def decoded(token: str, model: np.ndarray) -> str:
                     gain += model[x, y, z]
                     x, y = y, z
                 if (x, y) not in after or gain > after[x, y][0]:
-                    after[x, y] = (gain, word + reading)
+                    after[x, y] = (gain, (path, reading))
         best = after
-    return max((score + model[a, b, 0], word) for (a, b), (score, word) in best.items())[1]
+    path = max(((score + model[a, b, 0], path) for (a, b), (score, path) in best.items()), key=lambda x: x[0])[1]
+    word = []
+    while path:
+        path, reading = path
+        word.append(reading)
+    return "".join(reversed(word))
+
+
+def _variants(token: str) -> set[str]:
+    """A token with and without the symbols around it, each of which may be a
+    letter or punctuation, where that leaves a disguise."""
+    token = LONG_RUN.sub(r"\1\1\1", token)
+    before, behind = len(token) - len(token.lstrip(OUTER)), len(token) - len(token.rstrip(OUTER))
+    firsts = {0, *range(max(0, before - 3), before + 1)}
+    lasts = {0, *range(max(0, behind - 3), behind + 1)}
+    found = {token[first : len(token) - last] for first in firsts for last in lasts}
+    return {x for x in found if len(x) > 1 and (not x.isalpha() or TRIPLE.search(x))}
 
 
 def disguised(data: np.ndarray) -> list[tuple[int, str]]:
     """(position, token) of each disguised token in a block of text."""
     letter, leet = _IS_LETTER[data], _IS_LEET[data]
     found = []
-    if len(data) < 3:
+    if len(data) < 2:
         return found
-    # A character between letters that stands for one, or a letter three times in a row.
-    swap = np.flatnonzero(leet[1:-1] & (letter[:-2] | leet[:-2]) & (letter[2:] | leet[2:])) + 1
+    # Letters together with characters that stand for some, or a letter three times in a row.
     same = data | 32
     again = np.flatnonzero(letter[2:] & (same[2:] == same[1:-1]) & (same[1:-1] == same[:-2])) + 1
     inside = letter | leet
     borders = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     begins, ends = borders[::2], borders[1::2]
-    for k in np.unique(np.searchsorted(begins, np.concatenate([swap, again]), "right") - 1):
-        begin, end = begins[k], ends[k]
-        if 3 < end - begin <= LONGEST_TOKEN and letter[begin:end].any():
-            found.append((int(begin), data[begin:end].tobytes().decode().strip("!|+$@")))
+    letters = np.concatenate([[0], np.cumsum(letter)])
+    letters = letters[ends] - letters[begins]
+    chosen = (letters > 0) & (letters < ends - begins)
+    chosen[np.searchsorted(begins, again, "right") - 1] = True
+    for begin, end in zip(begins[chosen].tolist(), ends[chosen].tolist()):
+        if end - begin <= LONGEST_TOKEN:
+            found += [(begin, token) for token in _variants(data[begin:end].tobytes().decode())]
     # Single letters with one other character between each.
     alone = inside & (data < 128)
     alone[1:] &= ~inside[:-1] & (data[:-1] < 128)
