@@ -43,8 +43,11 @@ PRIOR_DOCUMENTS, LEAST_SIGN = 3.0, 0.4
 EVIDENCE = 9.2
 #: Symbols that may be punctuation around a word, and one character over and over.
 OUTER, TRIPLE, LONG_RUN = "!|+$@", re.compile(r"(.)\1\1", re.I), re.compile(r"(.)\1{3,}", re.I)
-#: Longest disguised token that is decoded, in characters; words are shorter.
-LONGEST_TOKEN = 60
+#: Longest word looked for among letters without breaks, and how much less likely
+#: than the best division one with it may be.
+LONGEST_WORD, DOUBT = 40, 8.0
+#: Tokens of up to so many characters are likely to come again; their readings are kept.
+COMMON_LENGTH = 60
 
 # Letters are 1 to 26, everything else is 0.
 _CODE = np.zeros(256, np.int64)
@@ -106,6 +109,40 @@ def decoded(token: str, model: np.ndarray) -> str:
     return "".join(reversed(word))
 
 
+def separated(letters: str, model: np.ndarray) -> str:
+    """The words that letters without breaks may be made of, with spaces between.
+
+    A word counts when the likeliest division with it is at most DOUBT less
+    likely, as a logarithm, than the likeliest of all; words may overlap."""
+    code = np.array([0, 0, *(ord(x) - 96 if "a" <= x <= "z" else 0 for x in letters)])
+    n = len(letters)
+    inner = np.concatenate([[0.0], np.cumsum(model[code[:-2], code[1:-1], code[2:]])])
+    # A word's first two letters follow a break; what they would be within a word is taken out.
+    second = np.append(model[0, code[2:-1], code[3:]] - (inner[2:] - inner[1:-1]), 0.0)
+    first = model[code[1:-1], 0, code[2:]]
+    close, close_one = model[code[1:-1], code[2:], 0], model[0, code[2:], 0]
+
+    def words(end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where words that end at ``end`` may begin, and how likely each is."""
+        begin = np.arange(max(0, end - LONGEST_WORD), end)
+        chance = first[begin] + second[begin] + inner[end] - inner[begin + 1] + close[end - 1]
+        chance[-1] = first[end - 1] + close_one[end - 1]
+        return begin, chance
+
+    ahead, behind = np.zeros(n + 1), np.full(n + 1, -np.inf)
+    for end in range(1, n + 1):
+        begin, chance = words(end)
+        ahead[end] = (ahead[begin] + chance).max()
+    behind[n] = 0.0
+    found = []
+    for end in range(n, 0, -1):
+        begin, chance = words(end)
+        behind[begin] = np.maximum(behind[begin], chance + behind[end])
+        likely = begin[ahead[begin] + chance + behind[end] >= ahead[n] - DOUBT]
+        found += [letters[x:end] for x in likely.tolist()]
+    return " ".join(found)
+
+
 def _variants(token: str) -> set[str]:
     """A token with and without the symbols around it, each of which may be a
     letter or punctuation, where that leaves a disguise."""
@@ -117,8 +154,8 @@ def _variants(token: str) -> set[str]:
     return {x for x in found if len(x) > 1 and (not x.isalpha() or TRIPLE.search(x))}
 
 
-def disguised(data: np.ndarray) -> list[tuple[int, str]]:
-    """(position, token) of each disguised token in a block of text."""
+def disguised(data: np.ndarray, text_starts: np.ndarray) -> list[tuple[int, str, bool]]:
+    """(position, token, whether it may be several words) of each disguised token in a block of texts."""
     letter, leet = _IS_LETTER[data], _IS_LEET[data]
     found = []
     if len(data) < 2:
@@ -134,22 +171,23 @@ def disguised(data: np.ndarray) -> list[tuple[int, str]]:
     chosen = (letters > 0) & (letters < ends - begins)
     chosen[np.searchsorted(begins, again, "right") - 1] = True
     for begin, end in zip(begins[chosen].tolist(), ends[chosen].tolist()):
-        if end - begin <= LONGEST_TOKEN:
-            found += [(begin, token) for token in _variants(data[begin:end].tobytes().decode())]
+        found += [(begin, token, False) for token in _variants(data[begin:end].tobytes().decode())]
     # Single letters with one other character between each.
     alone = inside & (data < 128)
     alone[1:] &= ~inside[:-1] & (data[:-1] < 128)
     alone[:-1] &= ~inside[1:] & (data[1:] < 128)
     pairs = alone[:-2] & alone[2:] & (data[1:-1] != 10)
+    borders = text_starts[1:-1] - 2
+    pairs[borders[(borders >= 0) & (borders < len(pairs))]] = False
     for parity in (0, 1):
         line = np.flatnonzero(np.diff(np.concatenate([[False], pairs[parity::2], [False]]).astype(np.int8)))
         for begin, end in zip(line[::2], line[1::2]):
-            if 3 <= end - begin < LONGEST_TOKEN:
+            if end - begin >= 2:
                 at = parity + 2 * begin
-                token = data[at : at + 2 * (end - begin) + 1 : 2].tobytes().decode()
-                found.append((int(at), token))
+                token = LONG_RUN.sub(r"\1\1\1", data[at : at + 2 * (end - begin) + 1 : 2].tobytes().decode())
+                found += [(int(at), token, False), (int(at), token, True)]
                 if token[0] in "aAiI":  # may be a word of its own before the spaced one
-                    found.append((int(at), token[1:]))
+                    found.append((int(at), token[1:], False))
     return found
 
 
@@ -194,12 +232,18 @@ class ToxicWords:
 
     def signs_of(self, texts: list[str | None]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
         """For each block of texts: the block, and the signs with the text that each is in."""
-        decode = lru_cache(maxsize=100_000)(lambda token: decoded(token, self.letters).encode())
+
+        def decode(token: str, several: bool) -> bytes:
+            word = decoded(token, self.letters)
+            return (separated(word, self.letters) if several else word).encode()
+
+        kept = lru_cache(maxsize=100_000)(decode)
         for block in blocks(texts):
             words = Words(block, breaks=BREAKS)
             signs = _signs(words)
             text = np.repeat(np.arange(len(block)), np.diff(words.firsts))
-            hidden = [(at, decode(token)) for at, token in disguised(words.data) if token]
+            tokens = disguised(words.data, words.text_starts)
+            hidden = [(at, (kept if len(token) <= COMMON_LENGTH else decode)(token, several)) for at, token, several in tokens if token]
             if hidden:
                 restored = Words([word for _, word in hidden], breaks=BREAKS)
                 of = np.searchsorted(words.text_starts, [at for at, _ in hidden], "right") - 1
