@@ -61,14 +61,19 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         return none.view(np.uint64), none.view(np.uint64), none, none
     sums, inverse = _sums(data), inverse_powers(len(data))
     seeds = mixed((sums[SEED:] - sums[:-SEED]) * inverse[: len(data) - SEED + 1])
-    # The low bits tell equal seeds in one string apart; the leftmost wins.
-    low = np.uint64(0xFFFF)
-    placed = (seeds & ~low) | (np.arange(len(seeds), dtype=np.uint64) & low)
-    chosen = _smallest(placed, length - SEED + 1)
+    # The low bits tell equal seeds in one string apart; the leftmost wins.  They
+    # count from the start of a part of the text, and parts overlap by one string.
+    low, width = np.uint64(0xFFFF), length - SEED + 1
+    parts = []
+    for first in range(0, len(seeds) - width + 1, 0x10000 - width + 1):
+        part = seeds[first : first + 0x10000]
+        placed = (part & ~low) | np.arange(len(part), dtype=np.uint64)
+        parts.append(first + (_smallest(placed, width) & low).astype(np.int64))
+    chosen = np.concatenate(parts)
     start = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     size = np.diff(np.concatenate([start, [len(chosen)]]))
     content = mixed((sums[start + size + length - 1] - sums[start]) * inverse[start])
-    return chosen[start] >> np.uint64(16), content, start, size
+    return seeds[chosen[start]] >> np.uint64(16), content, start, size
 
 
 class Levels:
