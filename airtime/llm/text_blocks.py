@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes of text that are worked on together; a longer text forms a block alone.
 BLOCK_BYTES = 1 << 20
@@ -50,6 +51,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices, so that a task works on few texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     """The texts as UTF-8, in order, in lists of about BLOCK_BYTES."""
     block: list[bytes] = []
