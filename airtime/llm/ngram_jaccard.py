@@ -13,8 +13,12 @@ n-grams times its transpose, of which only a part is ever formed:
   little of its own, as the original of a group of edited copies.  Once those
   links are verified, most of such a group is one component, and the second
   product forms pairs between components only.
-* A row with many n-grams of its own cannot overlap enough with a set of its
-  size.  That bound holds pairs back before they are formed.
+* The order also says how much two sets can share at most: an n-gram that is
+  the first they share leaves only what follows it in either set.  Entries
+  whose rest is too short for every other set are left out of the second
+  product, and pairs whose rest is too short for both sizes are not formed.
+  So edited copies that differ too much from their original meet each other
+  only where they share an edit.
 * The second product adds up the overlap of each pair and discards pairs
   whose overlap, with all that could follow, is below the bound that their
   sizes set.  What remains is verified on the whole sets.
@@ -33,13 +37,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.text_blocks import Words, blocks, mixed
+from airtime.llm.text_blocks import Words, blocks, mixed, row_slices
 from airtime.operators.graph import smallest_reachable
 from airtime.plans.workspace import written_once
 
 #: N-grams in at least COMMON documents come last, by frequency.  The list of
 #: them goes to every task, so it is bounded; any order gives the same result.
 COMMON, MOST_COMMON = 8, 1_000_000
+#: N-grams that a task counts together, which bounds its memory.
+COUNTED = 2_000_000
 #: Share of its first n-grams that a row has in common with the row that it
 #: is compared with in the first product.  Links below it are found later.
 CLOSE_SHARE = 0.3
@@ -73,77 +79,70 @@ def ngram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
 def _common_ngrams(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Common n-grams, sorted, and the rank of each by frequency.
 
-    What is common overall is common in some batch of rows, so each batch
-    names its common ones and the sums over batches decide."""
+    What is common overall is common in some part of the rows, so each part
+    names its common ones and the sums over the parts decide."""
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(ngram_sets(batch.column(0).to_pylist(), n))
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            keep = counts > 2
-            yield pa.record_batch(
-                {
-                    "gram": grams[keep].view(np.int64),
-                    "n": counts[keep].astype(np.int64),
-                }
-            )
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
+        keep = counts > 2
+        return pa.record_batch({"gram": grams[keep].view(np.int64), "n": counts[keep].astype(np.int64)})
 
-    counted = documents.select("text").mapInArrow(common, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = counted.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = [], 0
+        for rows in row_slices(batches):
+            for grams in ngram_sets(rows.column(0).to_pylist(), n):
+                part.append(grams)
+                size += len(grams)
+                if size > COUNTED:
+                    yield counted(part)
+                    part, size = [], 0
+        yield counted(part)
+
+    sums = documents.select("text").mapInArrow(common, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = sums.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).select("gram").toPandas()
     grams = found["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], order
 
 
-def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
-    """The part of a sorted set that a similar set must share an n-gram with,
-    and the place of its last n-gram in the order of all n-grams."""
-    if not len(grams):
-        return grams, 0
+def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The part of a sorted set that a similar set must share an n-gram with, in the order of all n-grams."""
     size = len(grams)
-    count = size - (percent * size + 99) // 100 + 1
+    count = size - (percent * size + 99) // 100 + 1 if size else 0
     known, rank = common
     if not len(known):
-        return grams[:count], int(grams[count - 1]) >> 2
+        return grams[:count]
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
     is_common = known[at] == grams
-    ranks = rank[at[is_common]]
-    last = np.argsort(-ranks)
-    first = np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
-    n_common = count - (size - len(ranks))
-    end = (1 << 62) + MOST_COMMON - int(ranks[last[n_common - 1]]) if n_common > 0 else int(first[-1]) >> 2
-    return first, end
+    last = np.argsort(-rank[at[is_common]])
+    return np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
 
 
 def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
-    """One row per document: a row number, the size and digest of its set, its first n-grams and where they end."""
+    """One row per document: a row number, the size and digest of its set, and its first n-grams."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            size, digest, first, ends = [], [], [], []
-            for grams in ngram_sets(batch.column(1).to_pylist(), n):
+        for part in row_slices(batches):
+            size, digest, first = [], [], [np.zeros(0, np.uint64)]
+            for grams in ngram_sets(part.column(1).to_pylist(), n):
                 size.append(len(grams))
                 digest.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                part, end = _first_ngrams(grams, common, percent)
-                first.append(part.view(np.int64))
-                ends.append(end)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)
-            values = np.concatenate(first) if first else np.zeros(0, np.int64)
+                first.append(_first_ngrams(grams, common, percent))
+            offsets = np.cumsum([len(x) for x in first]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "row": np.arange(row, row + len(size)),
-                    "doc_id": batch.column(0),
+                    "doc_id": part.column(0),
                     "size": np.array(size, np.int64),
                     "digest": pa.array(digest, pa.binary()),
-                    "first": pa.ListArray.from_arrays(offsets, values),
-                    "end": np.array(ends, np.int64),
+                    "first": pa.ListArray.from_arrays(offsets, np.concatenate(first).view(np.int64)),
                 }
             )
             row += len(size)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>, end long"
+    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -151,8 +150,8 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     """(node, grams): the whole sets of the rows in ``nodes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [x.tobytes() for x in ngram_sets(batch.column(0).to_pylist(), n)]
+        for part in row_slices(batches):
+            grams = [x.tobytes() for x in ngram_sets(part.column(0).to_pylist(), n)]
             digests = [hashlib.blake2b(x, digest_size=16).digest() for x in grams]
             yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "grams": pa.array(grams, pa.binary())})
 
@@ -186,19 +185,6 @@ def _sizes_allow(a: str, b: str, percent: int) -> F.Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
-def _may_link(a: str, b: str, percent: int) -> F.Column:
-    """Whether rows within the bounds in columns ``a`` and ``b`` can be similar.
-
-    Of two sets, the one whose first n-grams end earlier has all that they
-    share up to there among them, so its bound on the partner's size holds."""
-    a_decides = (F.col(f"{a}.early") <= F.col(f"{b}.late")) & (percent * F.col(f"{b}.small") <= F.col(f"{a}.reach"))
-    b_decides = (F.col(f"{b}.early") <= F.col(f"{a}.late")) & (percent * F.col(f"{a}.small") <= F.col(f"{b}.reach"))
-    sizes = (100 * F.col(f"{a}.large") >= percent * F.col(f"{b}.small")) & (
-        100 * F.col(f"{b}.large") >= percent * F.col(f"{a}.small")
-    )
-    return sizes & (a_decides | b_decides)
-
-
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents``.
 
@@ -215,30 +201,22 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = (
         rows.where("size > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
-        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size", "of.end")
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size")).alias("of"), F.min("doc_id").alias("smallest"))
+        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size")
     )
     groups = written_once(groups, "equal_sets")
 
     # Entries of the matrix that more than one document has, then those of more than one set.
     grams = rows.select(F.explode("first").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    entries = rows.select(F.col("row").alias("node"), F.explode("first").alias("gram")).join(shared, "gram")
+    entries = rows.select(F.col("row").alias("node"), F.posexplode("first").alias("place", "gram")).join(shared, "gram")
     entries = written_once(entries.join(groups.select("node"), "node"), "shared_entries")
     several = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
     entries = entries.join(several, "gram")
     counts = written_once(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
-    # ``reach`` is ``percent`` times the largest size that a similar set can have.
-    most = F.col("n") + F.floor((percent * F.col("size") + 99) / 100) - 1
-    bounds = F.struct(
-        F.col("size").alias("small"),
-        F.col("size").alias("large"),
-        ((100 + percent) * most - percent * F.col("size")).alias("reach"),
-        F.col("end").alias("early"),
-        F.col("end").alias("late"),
-    )
-    sized = counts.select("node", "size", (F.col("n") / F.col("size")).alias("share"), bounds.alias("bounds"))
-    entries = written_once(entries.join(sized, "node"), "sized_entries")
+    sized = counts.select("node", "size", (F.col("n") / F.col("size")).alias("share"))
+    entries = entries.join(sized, "node").withColumn("rest", F.col("size") - F.col("place")).drop("place")
+    entries = written_once(entries, "sized_entries")
     hubs = entries.groupBy("gram").agg(F.max(F.struct("share", "node", "size")).alias("hub"))
 
     # Whole sets are read for rows that share enough to have a likely partner.
@@ -261,34 +239,22 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # Second product: pairs of rows in different components.
     labelled = entries.join(labels, "node", "left").select(
-        "gram", "node", "size", "bounds", F.coalesce("label", "node").alias("label")
-    )
-    widest = F.struct(
-        F.min("bounds.small").alias("small"),
-        F.max("bounds.large").alias("large"),
-        F.max("bounds.reach").alias("reach"),
-        F.min("bounds.early").alias("early"),
-        F.max("bounds.late").alias("late"),
-    )
-    parts = labelled.groupBy("gram", "label").agg(widest.alias("bounds"))
-    across = (
-        parts.select("gram", F.col("label").alias("label_a"), F.col("bounds").alias("part_a"))
-        .join(parts.select("gram", F.col("label").alias("label_b"), F.col("bounds").alias("part_b")), "gram")
-        .where((F.col("label_a") < F.col("label_b")) & _may_link("part_a", "part_b", percent))
-        .select("gram", "label_a", "label_b")
+        "gram", "node", "size", "rest", F.coalesce("label", "node").alias("label")
     )
-    side = lambda x: labelled.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "bounds", "label")])
+    enough = lambda overlap, a, b: (100 + percent) * overlap >= percent * (F.col(a) + F.col(b))
+    parts = labelled.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("size").alias("least"))
+    useful = labelled.join(parts.where("x < y").select("gram", "least"), "gram").where(enough(F.col("rest"), "size", "least"))
+    side = lambda x: useful.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "label")])
+    rest = F.least("rest_a", "rest_b")
+    a, b = side("a"), side("b")
     unlinked = (
-        across.join(side("a"), ["gram", "label_a"])
-        .join(side("b"), ["gram", "label_b"])
-        .where(_may_link("bounds_a", "bounds_b", percent))
+        a.join(b, (a["gram"] == b["gram"]) & (F.col("label_a") < F.col("label_b")) & enough(rest, "size_a", "size_b"))
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "size_a", "size_b")
-        .agg(F.count("*").alias("overlap"))
+        .agg(F.count("*").alias("overlap"), F.min(rest).alias("rest"))
     )
-    # An n-gram outside the first ones of a row can add at most the rest of that row.
-    rest = F.floor((percent * F.greatest("size_a", "size_b") + 99) / 100) - 1
-    reachable = (100 + percent) * (F.col("overlap") + rest) >= percent * (F.col("size_a") + F.col("size_b"))
-    pairs = written_once(unlinked.where(reachable).select("a", "b"), "unlinked_pairs")
+    # All that the two share before the last n-gram counted is counted too.
+    possible = enough(F.col("overlap") + F.col("rest") - 1, "size_a", "size_b")
+    pairs = written_once(unlinked.where(possible).select("a", "b"), "unlinked_pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     missing = written_once(groups.join(ends.join(sets, "node", "left_anti"), "node"), "missing_sets")
     if not missing.isEmpty():
