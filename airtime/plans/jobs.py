@@ -424,6 +424,37 @@ def campaign_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_batch.campaign_reports(_run_of_requests(spark, tables_dir))
 
 
+def report_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests whose totals changed after their report was sent.
+
+    The current sections of these reports are written to a folder of their
+    own, ready to be sent again; the reports as sent stay as they are."""
+    from airtime.operators import history
+    from airtime.plans import report_batch
+    from airtime.plans.workspace import output_dir, written_once
+
+    pb = _run(spark, tables_dir)
+    t = pb.tables
+    sent = pb.parsed.where("is_valid")
+    found = history.report_revisions(sent, t.spots, t.duration_weights, pb.type_map, pb.brands_distinct, t.channels)
+    revisions = written_once(found, "revisions")
+    again = t.report_requests.join(revisions.select("request_id"), "request_id", "left_semi")
+    out = out_dir or output_dir(spark, "revised_reports", tables_dir)
+    report_batch.write_reports(PostBuy(t, report_requests=again), out, sole_owner=True)
+    return revisions
+
+
+def campaign_change_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Books new loads of the spot log into the stored ledger of campaign
+    changes and returns the ledger."""
+    from airtime.plans import change_ledger
+    from airtime.plans.workspace import output_dir
+
+    pb = _run(spark, tables_dir)
+    out = out_dir or output_dir(spark, "change_ledger", tables_dir)
+    return change_ledger.book(pb.tables.spots, pb.tables.duration_weights, pb.type_map, out)
+
+
 # Sketches, identity groups, forecasting and anomalies ---------------------------------
 
 

@@ -809,3 +809,89 @@ REFERENCE_SQL.update(
         "postbuy_report_batch": POSTBUY_REPORT_BATCH_SQL,
     }
 )
+
+REPORT_REVISIONS_SQL = _with(ORDER_TYPE_MAP_CTE, PARSED_REQUESTS_CTE) + """,
+asked AS (
+  SELECT v.*, p.received_at FROM valid_requests v JOIN parsed p USING (request_id)
+),
+cuts AS (
+  SELECT request_id, received_at AS cut, true AS is_sent FROM asked
+  UNION ALL SELECT request_id, TIMESTAMPTZ '9999-01-01 00:00:00+00', false FROM asked
+),
+concerned AS (
+  SELECT DISTINCT a.request_id, s.spot_id FROM asked a JOIN spots s
+    ON s.advertiser_id = a.advertiser_id AND s.po_no = a.po_no AND date_trunc('month', s.air_date) = a.month_start
+),
+known AS (
+  SELECT c.request_id, c.is_sent, s.*,
+         row_number() OVER (PARTITION BY c.request_id, c.is_sent, s.spot_id ORDER BY s.loaded_at DESC) AS rn
+  FROM cuts c JOIN concerned n USING (request_id) JOIN spots s ON s.spot_id = n.spot_id AND s.loaded_at <= c.cut
+),
+placed AS (
+  SELECT k.*, m.order_type FROM known k
+  JOIN asked a ON a.request_id = k.request_id AND k.rn = 1 AND k.advertiser_id = a.advertiser_id
+    AND k.po_no = a.po_no AND date_trunc('month', k.air_date) = a.month_start
+  JOIN order_type_map m ON m.rate_flag IS NOT DISTINCT FROM k.rate_flag AND m.order_type = a.order_type
+),
+review AS (
+  SELECT p.request_id, p.is_sent, sum(p.net) AS net_x, sum(p.tvr * w.spot_30) AS grp_x
+  FROM placed p
+  LEFT JOIN duration_weights w ON w.duration_s IS NOT DISTINCT FROM p.duration_s
+  JOIN (SELECT DISTINCT brand_id, brand_name FROM brands WHERE brand_name IS NOT NULL) b
+    ON b.brand_id IS NOT DISTINCT FROM p.brand_id
+  JOIN channels c ON c.channel_id IS NOT DISTINCT FROM p.channel_id AND c.channel_name IS NOT NULL
+  GROUP BY ALL
+),
+ntc AS (SELECT request_id, is_sent, sum(net) AS ntc_x FROM placed WHERE inventory_code = 'N' GROUP BY ALL),
+totals AS (
+  SELECT c.request_id, c.is_sent, coalesce(net_x, 0) AS n, coalesce(ntc_x, 0) AS t, coalesce(grp_x, 0) AS g
+  FROM cuts c LEFT JOIN review USING (request_id, is_sent) LEFT JOIN ntc USING (request_id, is_sent)
+)
+SELECT a.request_id, a.received_at,
+       CAST(o.n AS DOUBLE) / 1000000 AS sent_net_m, CAST(c.n AS DOUBLE) / 1000000 AS net_m,
+       CAST(o.t AS DOUBLE) / 1000000 AS sent_ntc_net_m, CAST(c.t AS DOUBLE) / 1000000 AS ntc_net_m,
+       CAST(o.g AS DOUBLE) AS sent_grp, CAST(c.g AS DOUBLE) AS grp,
+       CASE WHEN o.g <> 0 THEN CAST(o.n AS DOUBLE) / 1000000 / CAST(o.g AS DOUBLE) END AS sent_cprp,
+       CASE WHEN c.g <> 0 THEN CAST(c.n AS DOUBLE) / 1000000 / CAST(c.g AS DOUBLE) END AS cprp
+FROM asked a
+JOIN totals o ON o.request_id = a.request_id AND o.is_sent
+JOIN totals c ON c.request_id = a.request_id AND NOT c.is_sent
+WHERE o.n <> c.n OR o.t <> c.t OR o.g <> c.g"""
+
+CAMPAIGN_CHANGE_LEDGER_SQL = _with(ORDER_TYPE_MAP_CTE) + """,
+days AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS posted_on FROM spots),
+last_of_day AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(loaded_at AS DATE) AS since,
+           row_number() OVER (PARTITION BY spot_id, CAST(loaded_at AS DATE) ORDER BY loaded_at DESC) AS rn
+    FROM spots) WHERE rn = 1
+),
+lasting AS (SELECT *, lead(since) OVER (PARTITION BY spot_id ORDER BY since) AS until FROM last_of_day),
+entries AS (
+  SELECT l.*, e.posted_on, e.sign
+  FROM lasting l, LATERAL (SELECT l.since AS posted_on, 1 AS sign UNION ALL SELECT l.until, -1 WHERE l.until IS NOT NULL) e
+),
+rows_of AS (
+  SELECT CAST(date_trunc('month', e.air_date) AS DATE) AS month_start, e.advertiser_id, e.po_no, m.order_type,
+         e.posted_on, e.spot_id, e.since, e.sign, e.net, w.spot_30, e.tvr * w.spot_30 AS grp
+  FROM entries e
+  JOIN order_type_map m ON m.rate_flag IS NOT DISTINCT FROM e.rate_flag AND m.order_type IS NOT NULL
+  LEFT JOIN duration_weights w ON w.duration_s IS NOT DISTINCT FROM e.duration_s
+  WHERE e.air_date IS NOT NULL AND e.advertiser_id IS NOT NULL AND e.po_no IS NOT NULL
+),
+changes AS (
+  SELECT month_start, advertiser_id, po_no, order_type, posted_on,
+         count(DISTINCT spot_id) FILTER (sign = 1) - count(DISTINCT spot_id) FILTER (sign = -1) AS n_spots,
+         coalesce(sum(sign * net), 0) AS n, coalesce(sum(sign * spot_30), 0) AS s, coalesce(sum(sign * grp), 0) AS g
+  FROM rows_of GROUP BY ALL
+)
+SELECT month_start, advertiser_id, po_no, order_type, posted_on, n_spots, CAST(n AS DOUBLE) / 1000000 AS net_m,
+       CAST(s AS DOUBLE) AS spots_30, CAST(g AS DOUBLE) AS grp
+FROM changes WHERE n_spots <> 0 OR n <> 0 OR s <> 0 OR g <> 0"""
+
+REFERENCE_SQL.update(
+    {
+        "report_revisions": REPORT_REVISIONS_SQL,
+        "campaign_change_ledger": CAMPAIGN_CHANGE_LEDGER_SQL,
+    }
+)
