@@ -495,6 +495,14 @@ def tvr_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01
     return forecast.tvr_forecast(_run(spark, tables_dir).current, cutoff)
 
 
+def campaign_delivery_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Each campaign's month-end GRP as predicted on the 15th."""
+    from airtime.operators import delivery_forecast
+
+    pb = _run(spark, tables_dir)
+    return delivery_forecast.campaign_delivery_forecast(pb.rows, pb.tables.campaign_plans, cutoff)
+
+
 def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import anomalies
 
