@@ -12,12 +12,3 @@ def program_key(channel_id: Column, banner_code: Column) -> Column:
         F.lit("|"),
         F.coalesce(banner_code, F.lit("")),
     )
-
-
-def null_safe_on(left, right, columns) -> Column:
-    """Join condition matching equal values or two NULLs on every column."""
-    condition = None
-    for name in columns:
-        term = left[name].eqNullSafe(right[name])
-        condition = term if condition is None else condition & term
-    return condition

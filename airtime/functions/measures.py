@@ -28,10 +28,6 @@ def millions(amount: Column) -> Column:
     return amount.cast("double") / F.lit(float(MILLION))
 
 
-def as_double(value: Column) -> Column:
-    return value.cast("double")
-
-
 def cprp(net_m: Column, grp_total: Column) -> Column:
     """Cost per rating point, a ratio of totals; NULL when GRP is 0 or NULL."""
     return F.when(grp_total != 0, net_m / grp_total)

@@ -42,10 +42,6 @@ def report_periods(requests: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def campaigns_present(rows: DataFrame) -> DataFrame:
-    return rows.select(*CAMPAIGN).distinct().withColumn("_has_rows", F.lit(True))
-
-
 def request_status(
     parsed: DataFrame, lookup: DataFrame, periods: DataFrame, present: DataFrame
 ) -> DataFrame:

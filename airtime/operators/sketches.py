@@ -1,5 +1,5 @@
-"""Cheap aggregates over the whole log: distinct campaigns per channel and
-quantiles of ratings and cost per rating point.
+"""Cheap aggregates over the whole log: distinct campaigns per channel,
+advertisers that channels share, and quantiles of ratings and cost per rating point.
 
 Quantiles use mergeable Greenwald-Khanna summaries, which Spark combines
 map-side: memory per group is bounded by the summary size, so a group
@@ -15,6 +15,8 @@ from airtime.functions.calendar import month_start
 QUANTILE_ACCURACY = 10_000
 # Base-2 logarithm of the distinct-count sketches' number of buckets.
 SKETCH_SIZE = 14
+# The same of the sketches that can be intersected.
+THETA_SIZE = 15
 
 
 def approx_distinct_campaigns(current: DataFrame) -> DataFrame:
@@ -71,3 +73,31 @@ def approx_cprp_quantiles(summaries: DataFrame) -> DataFrame:
             F.col("_q")[2].alias("cprp_p90"),
         )
     )
+
+
+def shared_advertisers(current: DataFrame) -> DataFrame:
+    """For every two channels, how many advertisers were on both and on either
+    of them in each month, quarter and year.
+
+    One theta sketch is made per channel and month.  Those of longer periods
+    are unions of them, and pairs of channels intersect theirs, so advertisers
+    are hashed once and never shuffled.  Sketches count exactly up to
+    ``2 ** THETA_SIZE`` advertisers and err by about 0.6% beyond."""
+    placed = current.where("advertiser_id IS NOT NULL AND channel_id IS NOT NULL AND air_date IS NOT NULL")
+    size = F.lit(THETA_SIZE)
+    monthly = placed.groupBy(month_start(F.col("air_date")).alias("month_start"), "channel_id").agg(
+        F.theta_sketch_agg("advertiser_id", size).alias("buyers")
+    )
+    kinds = F.array(
+        *(F.struct(F.lit(kind).alias("period"), F.trunc("month_start", kind).alias("period_start")) for kind in ("month", "quarter", "year"))
+    )
+    periods = (
+        monthly.select(F.inline(kinds), "channel_id", "buyers")
+        .groupBy("period", "period_start", "channel_id")
+        .agg(F.theta_union_agg("buyers", size).alias("buyers"))
+    )
+    side = lambda x: periods.select("period", "period_start", F.col("channel_id").alias(f"channel_{x}"), F.col("buyers").alias(f"buyers_{x}"))
+    pairs = side("a").join(side("b"), ["period", "period_start"]).where("channel_a < channel_b")
+    both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b")).cast("double")
+    either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", size)).cast("double")
+    return pairs.select("period", "period_start", "channel_a", "channel_b", F.least(both, either).alias("est_shared"), either.alias("est_either"))

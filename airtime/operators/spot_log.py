@@ -60,16 +60,6 @@ def quarantine_reason():
     )
 
 
-def spot_quarantine(spots: DataFrame) -> DataFrame:
-    """Stored rows that can never be placed in a campaign, with the reason.
-    Repeated rows appear as often as stored."""
-    return (
-        spots.withColumn("reason", quarantine_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("spot_id", "air_date", "advertiser_id", "po_no", "loaded_at", "reason")
-    )
-
-
 def spot_load_split(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits an incoming load into rows for the spot table (unchanged) and
     rows for the quarantine table (with their reason)."""

@@ -7,9 +7,8 @@ the tables it needs, with declared schemas.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.operators import enrich, lookups, requests, sections, spot_log
 from airtime.plans.postbuy import PostBuy
@@ -44,12 +43,13 @@ def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spot_log_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges the spot log into the current spot table (latest loaded version
     per spot, partitioned by air month) and returns the table.  Merging the
-    same rows again leaves it unchanged."""
+    same rows again leaves it unchanged, and a run that was stopped loses
+    nothing: the next one finishes its merge first."""
     from airtime.plans.workspace import output_dir
     from airtime.streaming import spot_table
 
     out = out_dir or output_dir(spark, "spot_table", tables_dir)
-    spot_table.merge_spot_batch(Tables(spark, tables_dir).spots, f"{out}/spots", f"{out}/staged/{uuid.uuid4().hex}")
+    spot_table.merge_spot_load(Tables(spark, tables_dir).spots, f"{out}/spots", f"{out}/staged")
     table = spark.read.schema(spot_table.SPOT_TABLE_SCHEMA).parquet(f"{out}/spots")
     return table.select(*spot_log.SPOT_COLUMNS)
 
@@ -299,6 +299,53 @@ def campaign_pacing_vs_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pacing.campaign_pacing(pb.tables.campaign_plans, pb.rows)
 
 
+def makegood_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The planned GRP each purchase order is still owed after every month."""
+    from airtime.operators import pacing
+
+    pb = _run(spark, tables_dir)
+    return pacing.makegood_balance(pb.tables.campaign_plans, pb.rows)
+
+
+def campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers each campaign has reached once, twice and three times, by day."""
+    from airtime.operators import history, reach
+
+    pb = _run(spark, tables_dir)
+    return reach.campaign_reach(history.campaign_effects(pb.current, pb.tables.duration_weights, pb.type_map))
+
+
+def campaign_price_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign paid beside the market price of the same air time."""
+    from airtime.operators import price_benchmark
+
+    return price_benchmark.campaign_price_benchmark(_run(spark, tables_dir).rows)
+
+
+def request_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns that requests without spots may have meant."""
+    from airtime.operators import history, suggestions
+    from airtime.operators.enrich import CAMPAIGN
+
+    pb = _run(spark, tables_dir)
+    spots = history.campaign_effects(pb.current, pb.tables.duration_weights, pb.type_map)
+    return suggestions.request_suggestions(pb.requests, spots.groupBy(*CAMPAIGN).agg(F.count("*").alias("n_spots")))
+
+
+def program_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady rating of every program."""
+    from airtime.operators import rating_shifts
+
+    return rating_shifts.program_rating_shifts(_run(spark, tables_dir).current)
+
+
+def shared_advertisers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisers that each pair of channels shares, by month, quarter and year."""
+    from airtime.operators import sketches
+
+    return sketches.shared_advertisers(_run(spark, tables_dir).current)
+
+
 def campaign_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import analytics
 
@@ -395,8 +442,6 @@ def postbuy_report_single(
     sections replace its own folder; the spot log is narrowed to the request's
     month before any work.
     """
-    from pyspark.sql import functions as F
-
     from airtime.plans import report_batch
     from airtime.plans.workspace import output_dir
     from airtime.sources.schemas import REPORT_REQUESTS

@@ -889,8 +889,91 @@ SELECT month_start, advertiser_id, po_no, order_type, posted_on, n_spots, CAST(n
        CAST(s AS DOUBLE) AS spots_30, CAST(g AS DOUBLE) AS grp
 FROM changes WHERE n_spots <> 0 OR n <> 0 OR s <> 0 OR g <> 0"""
 
+MAKEGOOD_BALANCE_SQL = _ROWS.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+plans AS (
+  SELECT CAST(date_trunc('month', plan_month) AS DATE) AS month_start, advertiser_id, po_no, order_type,
+         coalesce(sum(planned_grp), 0) AS p
+  FROM (SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY saved_at DESC) AS rn FROM campaign_plans)
+  WHERE rn = 1 AND advertiser_id IS NOT NULL AND po_no IS NOT NULL AND order_type IS NOT NULL GROUP BY ALL
+),
+delivered AS (SELECT month_start, advertiser_id, po_no, order_type, coalesce(sum(grp), 0) AS g FROM campaign_rows GROUP BY ALL),
+firsts AS (SELECT advertiser_id, po_no, order_type, min(month_start) AS f FROM plans GROUP BY ALL),
+lasts AS (
+  SELECT advertiser_id, po_no, order_type, max(month_start) AS l
+  FROM (SELECT month_start, advertiser_id, po_no, order_type FROM plans
+        UNION ALL SELECT month_start, advertiser_id, po_no, order_type FROM delivered) GROUP BY ALL
+),
+balance AS (
+  SELECT advertiser_id, po_no, order_type, CAST(f - INTERVAL 1 MONTH AS DATE) AS month_start, l,
+         CAST(0 AS DECIMAL(38,8)) AS p, CAST(0 AS DECIMAL(38,8)) AS g, CAST(0 AS DECIMAL(38,8)) AS owed
+  FROM firsts JOIN lasts USING (advertiser_id, po_no, order_type)
+  UNION ALL
+  SELECT b.advertiser_id, b.po_no, b.order_type, CAST(b.month_start + INTERVAL 1 MONTH AS DATE), b.l,
+         CAST(coalesce(p.p, 0) AS DECIMAL(38,8)), CAST(coalesce(d.g, 0) AS DECIMAL(38,8)),
+         CAST(greatest(b.owed + coalesce(p.p, 0) - coalesce(d.g, 0), 0) AS DECIMAL(38,8))
+  FROM balance b
+  LEFT JOIN plans p ON p.advertiser_id = b.advertiser_id AND p.po_no = b.po_no AND p.order_type = b.order_type
+    AND p.month_start = b.month_start + INTERVAL 1 MONTH
+  LEFT JOIN delivered d ON d.advertiser_id = b.advertiser_id AND d.po_no = b.po_no AND d.order_type = b.order_type
+    AND d.month_start = b.month_start + INTERVAL 1 MONTH
+  WHERE b.month_start < b.l
+)
+SELECT b.advertiser_id, b.po_no, b.order_type, b.month_start, CAST(b.p AS DOUBLE) AS planned_grp,
+       CAST(b.g AS DOUBLE) AS grp, CAST(b.owed AS DOUBLE) AS owed_grp
+FROM balance b JOIN firsts USING (advertiser_id, po_no, order_type) WHERE b.month_start >= f"""
+
+CAMPAIGN_PRICE_BENCHMARK_SQL = _ROWS + """,
+cells AS (
+  SELECT month_start, advertiser_id, po_no, order_type, channel_id, daypart,
+         coalesce(sum(net), 0) AS n, coalesce(sum(grp), 0) AS g
+  FROM campaign_rows GROUP BY ALL
+),
+priced AS (
+  SELECT c.*, (SELECT CASE WHEN sum(o.g) > 0 THEN CAST(sum(o.n) AS DOUBLE) / 1000000 / CAST(sum(o.g) AS DOUBLE) END
+               FROM cells o
+               WHERE o.month_start = c.month_start AND o.channel_id = c.channel_id AND o.daypart = c.daypart
+                 AND o.order_type = c.order_type AND o.advertiser_id <> c.advertiser_id) AS price
+  FROM cells c
+),
+sums AS (
+  SELECT month_start, advertiser_id, po_no, order_type,
+         CAST(coalesce(sum(n) FILTER (price IS NOT NULL), 0) AS DOUBLE) / 1000000 AS net_m,
+         CAST(coalesce(sum(g) FILTER (price IS NOT NULL), 0) AS DOUBLE) AS grp,
+         coalesce(sum(CAST(g AS DOUBLE) * price), 0) AS market_net_m,
+         CAST(coalesce(sum(n) FILTER (price IS NULL), 0) AS DOUBLE) / 1000000 AS unpriced_net_m
+  FROM priced GROUP BY ALL
+)
+SELECT month_start, advertiser_id, po_no, order_type, net_m, grp, market_net_m,
+       CASE WHEN market_net_m > 0 THEN net_m / market_net_m END AS price_index, unpriced_net_m
+FROM sums"""
+
+REQUEST_SUGGESTIONS_SQL = _ROWS + """,
+aired AS (
+  SELECT month_start, advertiser_id, po_no, order_type, count(DISTINCT spot_id) AS n_spots FROM campaign_rows GROUP BY ALL
+),
+compared AS (
+  SELECT r.request_id, a.*, r.advertiser_id AS ra, r.po_no AS rp, r.order_type AS rt,
+         a.advertiser_id = r.advertiser_id AS same_a,
+         upper(regexp_replace(a.po_no, '^\\s+|\\s+$', '', 'g')) = upper(regexp_replace(r.po_no, '^\\s+|\\s+$', '', 'g')) AS same_p,
+         upper(regexp_replace(a.order_type, '^\\s+|\\s+$', '', 'g'))
+           = upper(regexp_replace(r.order_type, '^\\s+|\\s+$', '', 'g')) AS same_t
+  FROM valid_requests r JOIN aired a USING (month_start)
+  WHERE NOT EXISTS (SELECT 1 FROM aired x WHERE x.month_start = r.month_start AND x.advertiser_id = r.advertiser_id
+                      AND x.po_no = r.po_no AND x.order_type = r.order_type)
+)
+SELECT request_id,
+       CASE WHEN NOT same_a THEN 'advertiser_id' WHEN NOT same_p THEN 'po_no' WHEN NOT same_t THEN 'order_type'
+            ELSE 'spelling' END AS differs,
+       advertiser_id, po_no, order_type, n_spots,
+       CAST(levenshtein(CAST(ra AS VARCHAR), CAST(advertiser_id AS VARCHAR)) + levenshtein(rp, po_no)
+            + levenshtein(rt, order_type) AS INTEGER) AS edits
+FROM compared WHERE CAST(same_a AS INT) + CAST(same_p AS INT) + CAST(same_t AS INT) >= 2"""
+
 REFERENCE_SQL.update(
     {
+        "makegood_balance": MAKEGOOD_BALANCE_SQL,
+        "campaign_price_benchmark": CAMPAIGN_PRICE_BENCHMARK_SQL,
+        "request_suggestions": REQUEST_SUGGESTIONS_SQL,
         "report_revisions": REPORT_REVISIONS_SQL,
         "campaign_change_ledger": CAMPAIGN_CHANGE_LEDGER_SQL,
     }

@@ -20,9 +20,10 @@ updates its past date.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,8 @@ from airtime.plans.workspace import remove_own
 from airtime.sources.schemas import SPOTS
 
 SPOT_TABLE_SCHEMA = T.StructType(SPOTS.fields + [T.StructField("month_start", T.DateType(), True)])
+MONTHS = T.StructType([SPOT_TABLE_SCHEMA["month_start"]])
+MERGES = "merge string, applied boolean"
 
 
 def _with_month(frame: DataFrame) -> DataFrame:
@@ -44,24 +47,30 @@ def stage_merge(batch: DataFrame, table: str, staging: str) -> None:
     """Writes the merge of ``batch`` with the table's touched months to
     ``staging``; the list of months, written last, marks it as complete."""
     spark = batch.sparkSession
-    _with_month(current_spots(batch)).write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/incoming")
-    touched = incoming.select("month_start")
-    merged = incoming
     stored = read_if_exists(spark, table, SPOT_TABLE_SCHEMA)
-    if stored is not None:
+    latest = _with_month(current_spots(batch))
+    if stored is None:
+        latest.write.mode("overwrite").parquet(f"{staging}/merged")
+        touched = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged").select("month_start")
+    else:
+        latest.write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/incoming")
         moved_from = stored.join(incoming.select("spot_id"), "spot_id", "left_semi").select("month_start")
-        touched = spark.createDataFrame(
-            [(month,) for month in distinct_months(touched.unionByName(moved_from))], touched.schema
-        )
-        existing = stored.where(in_months(distinct_months(touched)))
-        merged = _with_month(
-            current_spots(existing.select(*SPOT_COLUMNS).unionByName(incoming.select(*SPOT_COLUMNS)))
-        )
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        months = distinct_months(incoming.select("month_start").unionByName(moved_from))
+        touched = spark.createDataFrame([(month,) for month in months], moved_from.schema)
+        existing = stored.where(in_months(months)).select(*SPOT_COLUMNS)
+        merged = _with_month(current_spots(existing.unionByName(incoming.select(*SPOT_COLUMNS))))
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
     touched.distinct().coalesce(1).write.mode("overwrite").parquet(f"{staging}/months")
 
 
+def apply_staged(spark: SparkSession, table: str, staging: str) -> DataFrame:
+    """Makes a staged merge the content of its months and returns these."""
+    months = spark.read.schema(MONTHS).parquet(f"{staging}/months")
+    replace_months(spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged"), table, months)
+    return months
+
+
 def merge_spot_batch(
     batch: DataFrame, table: str, staging: str, then: Callable[[DataFrame], None] | None = None
 ) -> None:
@@ -73,18 +82,40 @@ def merge_spot_batch(
     left by a stopped run and is applied again instead of being computed from
     the table.  What this call stages it removes at its end."""
     spark = batch.sparkSession
-    month = T.StructType([SPOT_TABLE_SCHEMA["month_start"]])
-    left_over = read_if_exists(spark, f"{staging}/months", month) is not None
+    left_over = read_if_exists(spark, f"{staging}/months", MONTHS) is not None
     if not left_over:
         stage_merge(batch, table, staging)
-    months = spark.read.schema(month).parquet(f"{staging}/months")
-    replace_months(spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged"), table, months)
+    months = apply_staged(spark, table, staging)
     if then is not None:
         then(months)
     if not left_over:
         remove_own(spark, staging)
 
 
+def merge_spot_load(load: DataFrame, table: str, staging: str) -> None:
+    """Merges a load that no stream numbers, such as the log of a nightly run.
+
+    ``staging/merges`` notes each merge when it is staged and when it is
+    applied.  One that an earlier run left half applied is finished first, as
+    the table may lack rows until then."""
+    spark, log = load.sparkSession, f"{staging}/merges"
+
+    def note(merge: str, applied: bool) -> None:
+        spark.createDataFrame([(merge, applied)], MERGES).coalesce(1).write.mode("append").parquet(log)
+
+    noted = read_if_exists(spark, log, MERGES)
+    if noted is not None:
+        for row in noted.groupBy("merge").agg(F.max("applied").alias("applied")).where("NOT applied").collect():
+            apply_staged(spark, table, f"{staging}/{row['merge']}")
+            note(row["merge"], True)
+    merge = uuid.uuid4().hex
+    stage_merge(load, table, f"{staging}/{merge}")
+    note(merge, False)
+    apply_staged(spark, table, f"{staging}/{merge}")
+    note(merge, True)
+    remove_own(spark, f"{staging}/{merge}")
+
+
 def rebuild_daily(spark, table: str, months: DataFrame, lookups, daily_table: str) -> None:
     """Recomputes every campaign's daily SPOT and GRP for ``months`` from the
     merged spot table and makes them the content of those months."""

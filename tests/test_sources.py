@@ -31,7 +31,7 @@ def test_mistyped_spot_file_fails_instead_of_being_altered(spark):
 def test_lookup_scan_reads_every_lookup(spark):
     tables = data_dir("sf0.001")
     names = {r.table_name for r in jobs.lookup_scan(spark, tables).select("table_name").distinct().collect()}
-    assert names == set(SCHEMAS) - {"spots", "report_requests"}
+    assert names == set(SCHEMAS) - {"spots", "report_requests", "campaign_plans"}
 
 
 def test_missing_column_fails_instead_of_reading_null(spark):

@@ -59,3 +59,21 @@ def test_a_stop_while_months_are_replaced_loses_nothing(spark, folders, monkeypa
     assert _stored(spark, table) == []
     writer(batch, 1)
     assert _stored(spark, table) == [(1, FEBRUARY, "2024-02-01"), (2, JANUARY, "2024-01-01")]
+
+
+def test_a_stopped_load_is_finished_by_the_next(spark, folders, monkeypatch):
+    table, staged = folders
+    spot_table.merge_spot_load(_spots(spark, (1, JANUARY, 1)), table, staged)
+
+    def stop_halfway(frame, path, months):
+        month_tables.replace_months(frame.limit(0), path, months)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(spot_table, "replace_months", stop_halfway)
+        with pytest.raises(RuntimeError):
+            spot_table.merge_spot_load(_spots(spark, (2, JANUARY, 2)), table, staged)
+    assert _stored(spark, table) == []
+    for _ in range(2):
+        spot_table.merge_spot_load(_spots(spark, (3, FEBRUARY, 3)), table, staged)
+        assert [row[0] for row in _stored(spark, table)] == [1, 2, 3]
