@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,23 @@ THRESHOLD, PER_CHARACTER = 25.0, 1.5
 #: Pairs' worth of single-character counts that each character's pairs are mixed with.
 SMOOTHING = 20
 
+#: Matches that are worked on together in a text.
+BLOCK = 256
+
 _SYMBOLS = 96  # printable ASCII, from the space on
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in pieces of BLOCK items (one empty piece for an empty array),
+    so that steps that copy what they have so far copy little."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(items, i + 1, BLOCK))
+
+
 def _matches(text: Column, pattern: str, kind: int, kept: Column | None = None) -> Column:
     """Structs (start, kind, end, token) of the leftmost matches that do not overlap."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -54,10 +69,22 @@ def _matches(text: Column, pattern: str, kind: int, kept: Column | None = None)
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("token"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(
+            spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["token"].alias("token"))
+        )
+
+    # Positions are counted within each block, and blocks are moved to where they begin.
+    located = lambda whole: F.transform(
+        _blocks(whole), lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)
+    )
+    before = lambda blocks, i: F.aggregate(F.slice(blocks, F.lit(1), i), F.lit(0), lambda total, block: total + block["at"])
+    placed = lambda blocks: F.flatten(
+        F.transform(blocks, lambda block, i: _given(before(blocks, i), lambda at: moved(block["spans"], at)))
+    )
     # The last gap has no match after it.
     whole = F.filter(parts, lambda p: p["token"].isNotNull())
-    spans = F.aggregate(whole, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    return F.when(text.rlike(pattern), _given(_given(whole, located), placed)).otherwise(empty)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -122,12 +149,14 @@ def with_secrets(documents: DataFrame, model: list[float]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = documents.drop("secrets").withColumn("secrets", F.struct(pattern_spans(text).alias("base"), _matches(text, TOKEN, 3).alias("tokens")))
     base = F.col("secrets.base")
-    random = F.filter(
+    touches = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    reach = lambda block: F.struct(F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"), block.alias("spans"))
+    random = lambda blocks: F.filter(
         "secrets.tokens",
-        lambda t: ~F.exists(base, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+        lambda t: ~F.exists(blocks, lambda block: touches(block, t) & F.exists(block["spans"], lambda s: touches(s, t)))
         & (randomness(t["token"], model) >= F.greatest(F.lit(THRESHOLD), PER_CHARACTER * F.length(t["token"]))),
     )
-    return found.withColumn("secrets", F.array_sort(F.concat(base, random)))
+    return found.withColumn("secrets", F.array_sort(F.concat(base, _given(F.transform(_blocks(base), reach), random))))
 
 
 def labelled_tokens(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -150,16 +179,26 @@ def described(spans: Column) -> Column:
 def redacted(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with each of its spans, sorted by start, replaced by ``mask``."""
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        hidden = F.when(span["start"] >= state["at"], F.concat(before, F.lit(mask))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], hidden).alias("text")
-        )
+    def masked(block: Column, begin: Column, part: Column) -> Column:
+        """The part of the text from ``begin`` on, with the spans of one block masked."""
+
+        def step(state: Column, span: Column) -> Column:
+            before = F.substring(part, state["at"] - begin + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            hidden = F.when(span["start"] >= state["at"], F.concat(before, F.lit(mask))).otherwise("")
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], hidden).alias("text"))
+
+        start = F.struct(begin.alias("at"), F.lit("").alias("text"))
+        return F.aggregate(block, start, step)["text"]
+
+    def joined(blocks: Column) -> Column:
+        """A block's part of the text goes from the last end before it to its last start."""
+        begins = lambda i: F.coalesce(F.array_max(F.transform(F.slice(blocks, F.lit(1), i), lambda b: F.array_max(b["end"]))), F.lit(0))
+        part = lambda begin, block: F.substring(text, begin + 1, F.greatest(F.array_max(block["start"]) - begin, F.lit(0)))
+        whole = lambda block, i: _given(begins(i), lambda begin: _given(part(begin, block), lambda p: masked(block, begin, p)))
+        rest = F.substring(text, begins(F.size(blocks)) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, whole), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return F.when(F.size(spans) > 0, _given(_blocks(spans), joined)).otherwise(text)
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:

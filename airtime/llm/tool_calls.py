@@ -47,6 +47,30 @@ def tool_calls(messages: DataFrame) -> DataFrame:
     )
 
 
+def _far_needs(calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, needed, plus) of calls that need a single other one:
+    the end of the chain of such calls behind each, and its length.
+
+    The reach doubles in each round, so a chain of a thousand calls takes ten.
+    Calls in a circle have no end and are left out."""
+    once = calls.groupBy("conv_id", "call_id").agg(F.count("*").alias("n"), F.first("after").alias("after"))
+    single = once.where("n = 1 AND size(after) = 1").select("conv_id", "call_id", F.col("after")[0].alias("needed"), F.lit(1).alias("plus"))
+    single = single.checkpoint()
+    links, is_open = single, True
+    for _ in range(single.count().bit_length() + 1):
+        ahead = links.select("conv_id", F.col("call_id").alias("needed"), F.col("needed").alias("further"), F.col("plus").alias("more"))
+        reached = links.join(ahead, ["conv_id", "needed"], "left")
+        is_open = not reached.where("more IS NOT NULL").isEmpty()
+        if not is_open:
+            break
+        links = reached.select(
+            "conv_id", "call_id", F.when(F.col("more").isNotNull(), F.col("further")).otherwise(F.col("needed")).alias("needed"),
+            (F.col("plus") + F.coalesce("more", F.lit(0))).alias("plus"),
+        ).checkpoint()
+    ends = single.select("conv_id", F.col("call_id").alias("needed"))
+    return links.join(ends, ["conv_id", "needed"], "left_anti") if is_open else links
+
+
 def ordered(calls: DataFrame) -> DataFrame:
     """``calls`` with ``step``: 0 for those that need no other, and otherwise
     one more than the last that they need.  Calls in a circle, or that need
@@ -54,13 +78,19 @@ def ordered(calls: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(calls.sparkSession)
     key = ["conv_id", "turn", "place"]
     done = calls.where("size(after) = 0").select(*key, "call_id", F.lit(0).alias("step")).checkpoint()
-    needs = calls.where("size(after) > 0").select(*key, "call_id", F.size("after").alias("n"), F.explode("after").alias("needed")).checkpoint()
-    latest = done
+    needs = calls.where("size(after) > 0").select(*key, "call_id", F.size("after").alias("n"), F.explode("after").alias("needed"))
+    if needs.isEmpty():
+        return calls.join(done.select(*key, "step"), key, "left")
+    far = _far_needs(calls).withColumnRenamed("needed", "far")
+    needs = needs.join(far, ["conv_id", "call_id"], "left").select(
+        *key, "call_id", "n", F.coalesce("far", "needed").alias("needed"), F.coalesce("plus", F.lit(1)).alias("plus")
+    )
+    needs, latest = needs.checkpoint(), done
     while not needs.isEmpty() and not latest.isEmpty():
         ready = done.groupBy("conv_id", F.col("call_id").alias("needed")).agg(F.max("step").alias("step"))
         met = needs.join(ready, ["conv_id", "needed"], "left").groupBy(*key, "call_id", "n")
         latest = (
-            met.agg(F.count("step").alias("met"), (F.max("step") + 1).alias("step"))
+            met.agg(F.count("step").alias("met"), F.max(F.col("step") + F.col("plus")).alias("step"))
             .where("met = n")
             .select(*key, "call_id", "step")
             .checkpoint()
