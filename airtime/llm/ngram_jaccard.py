@@ -34,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.text_blocks import Words, blocks, mixed, row_slices
@@ -105,30 +105,36 @@ def _common_ngrams(documents: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray
     return grams[order], order
 
 
-def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The part of a sorted set that a similar set must share an n-gram with, in the order of all n-grams."""
+def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
+    """The part of a sorted set that a similar set must share an n-gram with,
+    in the order of all n-grams, and the place of its last one in that order."""
+    if not len(grams):
+        return grams, 0
     size = len(grams)
-    count = size - (percent * size + 99) // 100 + 1 if size else 0
+    count = size - (percent * size + 99) // 100 + 1
     known, rank = common
-    if not len(known):
-        return grams[:count]
-    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    is_common = known[at] == grams
-    last = np.argsort(-rank[at[is_common]])
-    return np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
+    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+    is_common = known[at] == grams if len(known) else np.zeros(size, bool)
+    ranks = rank[at[is_common]] if len(known) else np.zeros(0, np.int64)
+    last = np.argsort(-ranks)
+    first = np.concatenate([grams[~is_common], grams[is_common][last]])[:count]
+    n_common = count - (size - len(ranks))
+    return first, (1 << 62) + MOST_COMMON - int(ranks[last[n_common - 1]]) if n_common > 0 else int(first[-1]) >> 2
 
 
 def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
-    """One row per document: a row number, the size and digest of its set, and its first n-grams."""
+    """One row per document: a row number, the size and digest of its set, its first n-grams and where they end."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for part in row_slices(batches):
-            size, digest, first = [], [], [np.zeros(0, np.uint64)]
+            size, digest, first, ends = [], [], [np.zeros(0, np.uint64)], []
             for grams in ngram_sets(part.column(1).to_pylist(), n):
                 size.append(len(grams))
                 digest.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                first.append(_first_ngrams(grams, common, percent))
+                part_of_set, end = _first_ngrams(grams, common, percent)
+                first.append(part_of_set)
+                ends.append(end)
             offsets = np.cumsum([len(x) for x in first]).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -137,12 +143,13 @@ def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, p
                     "size": np.array(size, np.int64),
                     "digest": pa.array(digest, pa.binary()),
                     "first": pa.ListArray.from_arrays(offsets, np.concatenate(first).view(np.int64)),
+                    "end": np.array(ends, np.int64),
                 }
             )
             row += len(size)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>"
+    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>, end long"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -201,8 +208,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = (
         rows.where("size > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size")).alias("of"), F.min("doc_id").alias("smallest"))
-        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size")
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
+        .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size", "of.end")
     )
     groups = written_once(groups, "equal_sets")
 
@@ -214,8 +221,14 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     several = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
     entries = entries.join(several, "gram")
     counts = written_once(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
-    sized = counts.select("node", "size", (F.col("n") / F.col("size")).alias("share"))
-    entries = entries.join(sized, "node").withColumn("rest", F.col("size") - F.col("place")).drop("place")
+    sized = counts.select("node", "size", "end", (F.col("n") / F.col("size")).alias("share"))
+    # What a row and a similar one can share from an entry on: all that follows in the row (``rest``).  If its
+    # first n-grams end before the other's, only those that are entries count among them (``listed``).
+    from_last = Window.partitionBy("node").orderBy(F.desc("place"))
+    after_first = F.floor((percent * F.col("size") + 99) / 100) - 1
+    entries = entries.join(sized, "node").withColumns(
+        {"rest": F.col("size") - F.col("place"), "listed": F.row_number().over(from_last) + after_first}
+    ).drop("place")
     entries = written_once(entries, "sized_entries")
     hubs = entries.groupBy("gram").agg(F.max(F.struct("share", "node", "size")).alias("hub"))
 
@@ -239,13 +252,14 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # Second product: pairs of rows in different components.
     labelled = entries.join(labels, "node", "left").select(
-        "gram", "node", "size", "rest", F.coalesce("label", "node").alias("label")
+        "gram", "node", "size", "end", "rest", "listed", F.coalesce("label", "node").alias("label")
     )
     enough = lambda overlap, a, b: (100 + percent) * overlap >= percent * (F.col(a) + F.col(b))
     parts = labelled.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("size").alias("least"))
     useful = labelled.join(parts.where("x < y").select("gram", "least"), "gram").where(enough(F.col("rest"), "size", "least"))
-    side = lambda x: useful.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "label")])
-    rest = F.least("rest_a", "rest_b")
+    side = lambda x: useful.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "end", "rest", "listed", "label")])
+    listed = F.when(F.col("end_a") < F.col("end_b"), F.col("listed_a")).when(F.col("end_a") > F.col("end_b"), F.col("listed_b"))
+    rest = F.least("rest_a", "rest_b", F.coalesce(listed, F.least("listed_a", "listed_b")))
     a, b = side("a"), side("b")
     unlinked = (
         a.join(b, (a["gram"] == b["gram"]) & (F.col("label_a") < F.col("label_b")) & enough(rest, "size_a", "size_b"))
