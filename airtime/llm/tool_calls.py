@@ -77,11 +77,12 @@ def ordered(calls: DataFrame) -> DataFrame:
     one that does not exist, have none."""
     ensure_checkpoint_dir(calls.sparkSession)
     key = ["conv_id", "turn", "place"]
-    done = calls.where("size(after) = 0").select(*key, "call_id", F.lit(0).alias("step")).checkpoint()
-    needs = calls.where("size(after) > 0").select(*key, "call_id", F.size("after").alias("n"), F.explode("after").alias("needed"))
+    order = calls.select(*key, "call_id", "after").checkpoint()  # without the arguments, which may be long
+    done = order.where("size(after) = 0").select(*key, "call_id", F.lit(0).alias("step"))
+    needs = order.where("size(after) > 0").select(*key, "call_id", F.size("after").alias("n"), F.explode("after").alias("needed"))
     if needs.isEmpty():
         return calls.join(done.select(*key, "step"), key, "left")
-    far = _far_needs(calls).withColumnRenamed("needed", "far")
+    far = _far_needs(order).withColumnRenamed("needed", "far")
     needs = needs.join(far, ["conv_id", "call_id"], "left").select(
         *key, "call_id", "n", F.coalesce("far", "needed").alias("needed"), F.coalesce("plus", F.lit(1)).alias("plus")
     )
