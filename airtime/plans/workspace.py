@@ -53,18 +53,37 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/airtime/{job}/{digest}"
 
 
+class Steps:
+    """Tables that a job stores on the way to its result.
+
+    They can be removed as soon as nothing reads them any more; what is left
+    goes when the process ends."""
+
+    def __init__(self) -> None:
+        self._stored: dict[str, tuple[SparkSession, str]] = {}
+
+    def written(self, frame: DataFrame, label: str) -> DataFrame:
+        """``frame`` computed once, stored as Parquet in the shared folder and
+        read back.  Each label of a job is used once.
+
+        Later steps start from the stored rows: nothing is computed twice and
+        a lost executor costs no more than its running tasks."""
+        spark = frame.sparkSession
+        path = f"{shared_root(spark)}/airtime/steps/{uuid.uuid4().hex}/{label}"
+        frame.write.parquet(path)
+        atexit.register(remove_own, spark, path)
+        self._stored[label] = spark, path
+        return spark.read.schema(frame.schema).parquet(path)
+
+    def remove(self, *labels: str) -> None:
+        """Removes the named tables, or all of them."""
+        for label in labels or list(self._stored):
+            remove_own(*self._stored.pop(label))
+
+
 def written_once(frame: DataFrame, label: str) -> DataFrame:
-    """``frame`` computed once, stored as Parquet in the shared folder and
-    read back.
-
-    Later steps start from the stored rows: nothing is computed twice and a
-    lost executor costs no more than its running tasks.  The folder is this
-    process's own and is removed when the process ends."""
-    spark = frame.sparkSession
-    path = f"{shared_root(spark)}/airtime/steps/{uuid.uuid4().hex}/{label}"
-    frame.write.parquet(path)
-    atexit.register(remove_own, spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """``frame`` stored as a step that stays until the process ends."""
+    return Steps().written(frame, label)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
