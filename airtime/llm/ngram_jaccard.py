@@ -21,7 +21,11 @@ n-grams times its transpose, of which only a part is ever formed:
   only where they share an edit.
 * The second product adds up the overlap of each pair and discards pairs
   whose overlap, with all that could follow, is below the bound that their
-  sizes set.  What remains is verified on the whole sets.
+  sizes set.
+* What remains of either product is first compared by parities: each n-gram
+  flips one of a fixed number of bits, so two sets differ in at least as many
+  n-grams as their bits differ.  Only pairs that this does not rule out are
+  verified on the whole sets, and only their texts are read again.
 
 No step drops a link between different sets, so the components are exact.
 """
@@ -39,7 +43,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.text_blocks import Words, blocks, mixed, row_slices
 from airtime.operators.graph import smallest_reachable
-from airtime.plans.workspace import written_once
+from airtime.plans.workspace import Steps, written_once
 
 #: N-grams in at least COMMON documents come last, by frequency.  The list of
 #: them goes to every task, so it is bounded; any order gives the same result.
@@ -49,9 +53,8 @@ COUNTED = 2_000_000
 #: Share of its first n-grams that a row has in common with the row that it
 #: is compared with in the first product.  Links below it are found later.
 CLOSE_SHARE = 0.3
-#: Share of its first n-grams that a row must have in common with others for
-#: its whole set to be read at once.  The few more that are needed follow.
-LIKELY_SHARE = 0.05
+#: Bits that tell sets apart before whole sets are compared, a multiple of 64.
+PARITY_BITS = 1024
 
 _STEPS = [np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
@@ -122,19 +125,27 @@ def _first_ngrams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], perc
     return first, (1 << 62) + MOST_COMMON - int(ranks[last[n_common - 1]]) if n_common > 0 else int(first[-1]) >> 2
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS parts of all n-grams, whether the set has an odd number of them."""
+    counts = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
-    """One row per document: a row number, the size and digest of its set, its first n-grams and where they end."""
+    """One row per document: a row number, the size, digest and parity of its set, its first n-grams and where they
+    end."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for part in row_slices(batches):
-            size, digest, first, ends = [], [], [np.zeros(0, np.uint64)], []
+            size, digest, first, ends, parity = [], [], [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int64)]
             for grams in ngram_sets(part.column(1).to_pylist(), n):
                 size.append(len(grams))
                 digest.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 part_of_set, end = _first_ngrams(grams, common, percent)
                 first.append(part_of_set)
                 ends.append(end)
+                parity.append(_parity(grams))
             offsets = np.cumsum([len(x) for x in first]).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -144,12 +155,15 @@ def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, p
                     "digest": pa.array(digest, pa.binary()),
                     "first": pa.ListArray.from_arrays(offsets, np.concatenate(first).view(np.int64)),
                     "end": np.array(ends, np.int64),
+                    "parity": pa.ListArray.from_arrays(
+                        np.arange(len(size) + 1, dtype=np.int32) * (PARITY_BITS // 64), np.concatenate(parity)
+                    ),
                 }
             )
             row += len(size)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>, end long"
+    schema = f"row long, doc_id {kind}, size long, digest binary, first array<long>, end long, parity array<long>"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -171,6 +185,19 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     return found.join(named.select("node", "digest"), "digest").union(others).select("node", "grams")
 
 
+def _not_ruled_out(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parities differ in no more bits than similar sets can differ in n-grams."""
+    side = lambda x: rows.select(F.col("row").alias(x), F.col("size").alias(f"size_{x}"), F.col("parity").alias(f"parity_{x}"))
+    bits = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -203,24 +230,25 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     repeat a doc_id are separate documents.  Other columns are ignored.
     """
     first_share = (100 - percent) / 100
+    steps = Steps()
     common = _common_ngrams(documents, n)
-    rows = written_once(_rows(documents, common, n, percent), "ngram_rows")
+    rows = steps.written(_rows(documents, common, n, percent), "ngram_rows")
     groups = (
         rows.where("size > 0")
         .groupBy("digest")
         .agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "row", "doc_id", "size", "end")).alias("of"), F.min("doc_id").alias("smallest"))
         .select("digest", "smallest", F.col("of.row").alias("node"), "of.doc_id", "of.size", "of.end")
     )
-    groups = written_once(groups, "equal_sets")
+    groups = steps.written(groups, "equal_sets")
 
     # Entries of the matrix that more than one document has, then those of more than one set.
     grams = rows.select(F.explode("first").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     entries = rows.select(F.col("row").alias("node"), F.posexplode("first").alias("place", "gram")).join(shared, "gram")
-    entries = written_once(entries.join(groups.select("node"), "node"), "shared_entries")
+    entries = steps.written(entries.join(groups.select("node"), "node"), "shared_entries")
     several = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
     entries = entries.join(several, "gram")
-    counts = written_once(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
+    counts = steps.written(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
     sized = counts.select("node", "size", "end", (F.col("n") / F.col("size")).alias("share"))
     # What a row and a similar one can share from an entry on: all that follows in the row (``rest``).  If its
     # first n-grams end before the other's, only those that are entries count among them (``listed``).
@@ -229,13 +257,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     entries = entries.join(sized, "node").withColumns(
         {"rest": F.col("size") - F.col("place"), "listed": F.row_number().over(from_last) + after_first}
     ).drop("place")
-    entries = written_once(entries, "sized_entries")
+    entries = steps.written(entries, "sized_entries")
+    steps.remove("shared_entries")
     hubs = entries.groupBy("gram").agg(F.max(F.struct("share", "node", "size")).alias("hub"))
 
-    # Whole sets are read for rows that share enough to have a likely partner.
-    likely = counts.where(F.col("n") >= LIKELY_SHARE * first_share * F.col("size")).select("node")
-    sets = written_once(_sets_of(documents, groups.join(likely, "node"), n), "whole_sets")
-
     # First product: each row with the hub that it shares most with.
     close = (
         entries.join(hubs, "gram")
@@ -247,7 +272,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         .agg(F.max(F.struct("overlap", "hub")).alias("best"))
         .select("a", F.col("best.hub").alias("b"))
     )
-    links = written_once(_verified(close, sets, percent), "close_links")
+    close = steps.written(_not_ruled_out(close, rows, percent), "close_pairs")
+    sets = steps.written(_sets_of(documents, groups.join(_ends(close), "node"), n), "whole_sets")
+    links = steps.written(_verified(close, sets, percent), "close_links")
     labels = smallest_reachable(links, "a", "b")
 
     # Second product: pairs of rows in different components.
@@ -268,20 +295,23 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     # All that the two share before the last n-gram counted is counted too.
     possible = enough(F.col("overlap") + F.col("rest") - 1, "size_a", "size_b")
-    pairs = written_once(unlinked.where(possible).select("a", "b"), "unlinked_pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    missing = written_once(groups.join(ends.join(sets, "node", "left_anti"), "node"), "missing_sets")
+    pairs = steps.written(_not_ruled_out(unlinked.where(possible), rows, percent), "unlinked_pairs")
+    steps.remove("sized_entries")
+    missing = steps.written(groups.join(_ends(pairs).join(sets, "node", "left_anti"), "node"), "missing_sets")
     if not missing.isEmpty():
-        sets = sets.union(written_once(_sets_of(documents, missing, n), "more_sets"))
+        sets = sets.union(steps.written(_sets_of(documents, missing, n), "more_sets"))
     links = links.union(_verified(pairs, sets, percent))
     labels = smallest_reachable(links, "a", "b")
 
     linked = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = linked.groupBy("label").agg(F.min("smallest").alias("component_id"))
     members = linked.select("digest", "label").join(smallest, "label").select("digest", "component_id")
-    return rows.join(members, "digest", "left").select(
+    found = rows.join(members, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    found = written_once(found, "near_duplicates")
+    steps.remove()
+    return found
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
