@@ -71,6 +71,37 @@ def advertiser_monthly_delivery(rows: DataFrame) -> DataFrame:
     )
 
 
+#: What each level of ``delivery_totals`` adds up, from single campaign parts to whole months.
+TOTAL_LEVELS = {
+    "campaign_brand": [*CAMPAIGN, "brand_id"],
+    "campaign_channel": [*CAMPAIGN, "channel_id"],
+    "campaign": CAMPAIGN,
+    "advertiser": ["month_start", "advertiser_id"],
+    "channel": ["month_start", "channel_id"],
+    "order_type": ["month_start", "order_type"],
+    "month": ["month_start"],
+}
+
+
+def delivery_totals(rows: DataFrame) -> DataFrame:
+    """Spend, SPOT, GRP and CPRP at every level of TOTAL_LEVELS.
+
+    The log is read and summed once, by campaign, brand and channel; all
+    levels are grouping sets over these sums, which are exact decimals, so
+    every level adds up to the ones above it.  Columns that a level sums over
+    are NULL; ``level`` tells them from brands and channels that are NULL."""
+    keys = [*CAMPAIGN, "brand_id", "channel_id"]
+    sums = ["net_x", "spots_x", "grp_x"]
+    parts = rows.groupBy(*keys).agg(*[F.sum(c).alias(x) for c, x in zip(["net", "spot_30", "grp"], sums)])
+    # The grouping id has one bit for each key, first key highest, set where the level sums over it.
+    ids = {name: int("".join("01"[key not in of] for key in keys), 2) for name, of in TOTAL_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.col("_id") == number, F.lit(name)) for name, number in ids.items()])
+    totals = parts.groupingSets([[F.col(key) for key in of] for of in TOTAL_LEVELS.values()], *keys).agg(
+        F.grouping_id().alias("_id"), *[F.sum(x).alias(x) for x in sums]
+    )
+    return totals.select(level.alias("level"), *keys, *_delivery_measures(*[F.col(x) for x in sums]))
+
+
 def channel_daypart_weekday_grp(rows: DataFrame) -> DataFrame:
     """GRP and SPOT sold per month, channel, daypart and weekday across all
     advertisers."""
@@ -262,33 +293,33 @@ def unrequested_campaigns(summaries: DataFrame, requests: DataFrame) -> DataFram
 
 def unmapped_lookup_keys(current: DataFrame, lookups: dict, type_map: DataFrame) -> DataFrame:
     """Spot keys finding no lookup row, per kind, with distinct spots and
-    their spend.  Current spots are aggregated per key first, so each
-    anti-join sees one row per key value."""
-
-    def missing(kind: str, key, table: DataFrame, table_key: str) -> DataFrame:
-        per_key = current.groupBy(key.alias("_key")).agg(
-            F.count(F.lit(1)).alias("n_spots"), F.sum("net").alias("net_x")
-        )
-        keys = table.select(F.col(table_key).alias("_lookup_key")).distinct()
-        return per_key.join(keys, per_key["_key"].eqNullSafe(keys["_lookup_key"]), "left_anti").select(
-            F.lit(kind).alias("kind"),
-            F.col("_key").cast("string").alias("key_value"),
-            "n_spots",
-            millions(F.coalesce(F.col("net_x"), F.lit(0))).alias("net_m"),
-        )
-
-    mapped_flags = type_map.filter(F.col("order_type").isNotNull())
-    parts = [
-        missing("advertiser", F.col("advertiser_id"), lookups["advertisers"], "advertiser_id"),
-        missing("brand", F.col("brand_id"), lookups["brands"], "brand_id"),
-        missing("channel", F.col("channel_id"), lookups["channels"], "channel_id"),
-        missing(
-            "program",
-            program_key(F.col("channel_id"), F.col("banner_code")),
-            lookups["programs"],
-            "program_key",
-        ),
-        missing("duration", F.col("duration_s"), lookups["duration_weights"], "duration_s"),
-        missing("rate_flag", F.col("rate_flag"), mapped_flags, "rate_flag"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    their spend.
+
+    Each current spot names its six keys, which are summed per kind and value
+    in one pass over the log, so the anti-join sees one row per key value.
+    A NULL key is found by a lookup row with a NULL key."""
+    keys = {
+        "advertiser": (F.col("advertiser_id"), lookups["advertisers"], "advertiser_id"),
+        "brand": (F.col("brand_id"), lookups["brands"], "brand_id"),
+        "channel": (F.col("channel_id"), lookups["channels"], "channel_id"),
+        "program": (program_key(F.col("channel_id"), F.col("banner_code")), lookups["programs"], "program_key"),
+        "duration": (F.col("duration_s"), lookups["duration_weights"], "duration_s"),
+        "rate_flag": (F.col("rate_flag"), type_map.filter(F.col("order_type").isNotNull()), "rate_flag"),
+    }
+    named = [F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key_value")) for kind, (key, _, _) in keys.items()]
+    per_key = (
+        current.select(F.explode(F.array(*named)).alias("of"), "net")
+        .groupBy("of.kind", "of.key_value")
+        .agg(F.count(F.lit(1)).alias("n_spots"), F.sum("net").alias("net_x"))
+    )
+    known = reduce(
+        DataFrame.union,
+        [
+            table.select(F.lit(kind).alias("known_kind"), F.col(column).cast("string").alias("known_key"))
+            for kind, (_, table, column) in keys.items()
+        ],
+    ).distinct()
+    found = (F.col("kind") == F.col("known_kind")) & F.col("key_value").eqNullSafe(F.col("known_key"))
+    return per_key.join(known, found, "left_anti").select(
+        "kind", "key_value", "n_spots", millions(F.coalesce(F.col("net_x"), F.lit(0))).alias("net_m")
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.measures import millions
 from airtime.operators.enrich import CAMPAIGN
+from airtime.plans.workspace import written_once
 
 # Spend differs by this much, as a logarithm, between days that are alike.
 USUAL_SPREAD = 0.1
@@ -115,5 +116,7 @@ def channel_cprp_anomalies(rows: DataFrame, ratio_threshold: float = 3.0) -> Dat
 
 def spend_anomalies(rows: DataFrame) -> DataFrame:
     """Both kinds of flags, one row per flagged campaign day or campaign
-    channel."""
-    return daily_spend_anomalies(rows).unionByName(channel_cprp_anomalies(rows))
+    channel.  Both start from the same stored sums, so the log is read once."""
+    sums = rows.groupBy(*CAMPAIGN, "air_date", "channel_id").agg(F.sum("net").alias("net"), F.sum("grp").alias("grp"))
+    sums = written_once(sums, "campaign_day_channels")
+    return daily_spend_anomalies(sums).unionByName(channel_cprp_anomalies(sums))

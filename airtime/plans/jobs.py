@@ -242,7 +242,10 @@ def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grp_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_of_requests(spark, tables_dir).grp_reconciliation
+    """GRP and spend of every report section side by side."""
+    from airtime.plans import report_batch
+
+    return report_batch.materialised(_run(spark, tables_dir)).grp_reconciliation
 
 
 # Every campaign at once ---------------------------------------------------------------
@@ -279,6 +282,14 @@ def advertiser_monthly_delivery(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.advertiser_monthly_delivery(_run(spark, tables_dir).rows)
 
 
+def delivery_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery of every month by campaign, brand, channel, advertiser and
+    order type, each level adding up to the month."""
+    from airtime.operators import analytics
+
+    return analytics.delivery_totals(_run(spark, tables_dir).rows)
+
+
 def channel_daypart_weekday_grp(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airtime.operators import analytics
 
@@ -466,7 +477,7 @@ def campaign_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested report row per request."""
     from airtime.plans import report_batch
 
-    return report_batch.campaign_reports(_run_of_requests(spark, tables_dir))
+    return report_batch.campaign_reports(report_batch.materialised(_run(spark, tables_dir)))
 
 
 def report_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -471,6 +471,26 @@ SELECT month_start, advertiser_id, order_type, count(DISTINCT po_no) AS n_pos,
             THEN (CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000) / CAST(sum(grp) AS DOUBLE) END AS cprp
 FROM campaign_rows GROUP BY ALL"""
 
+DELIVERY_TOTALS_SQL = _ROWS + """
+SELECT CASE WHEN grouping(po_no) = 0 AND grouping(brand_id) = 0 THEN 'campaign_brand'
+            WHEN grouping(po_no) = 0 AND grouping(channel_id) = 0 THEN 'campaign_channel'
+            WHEN grouping(po_no) = 0 THEN 'campaign'
+            WHEN grouping(advertiser_id) = 0 THEN 'advertiser'
+            WHEN grouping(channel_id) = 0 THEN 'channel'
+            WHEN grouping(order_type) = 0 THEN 'order_type' ELSE 'month' END AS level,
+       month_start, advertiser_id, po_no, order_type, brand_id, channel_id,
+       CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000 AS net_m,
+       CAST(coalesce(sum(spot_30), 0) AS DOUBLE) AS spots_30,
+       CAST(coalesce(sum(grp), 0) AS DOUBLE) AS grp,
+       CASE WHEN coalesce(sum(grp), 0) <> 0
+            THEN (CAST(coalesce(sum(net), 0) AS DOUBLE) / 1000000) / CAST(sum(grp) AS DOUBLE) END AS cprp
+FROM campaign_rows
+GROUP BY GROUPING SETS ((month_start, advertiser_id, po_no, order_type, brand_id),
+                        (month_start, advertiser_id, po_no, order_type, channel_id),
+                        (month_start, advertiser_id, po_no, order_type),
+                        (month_start, advertiser_id), (month_start, channel_id), (month_start, order_type),
+                        (month_start))"""
+
 CHANNEL_DAYPART_WEEKDAY_GRP_SQL = _ROWS + """
 SELECT month_start, channel_id, daypart,
        CASE daypart WHEN 'NPT(00-06)' THEN 1 WHEN 'NPT(06-18)' THEN 2 WHEN 'PT(18-22)' THEN 3
@@ -734,6 +754,7 @@ REFERENCE_SQL.update(
     {
         "monthly_channel_delivery": MONTHLY_CHANNEL_DELIVERY_SQL,
         "advertiser_monthly_delivery": ADVERTISER_MONTHLY_DELIVERY_SQL,
+        "delivery_totals": DELIVERY_TOTALS_SQL,
         "channel_daypart_weekday_grp": CHANNEL_DAYPART_WEEKDAY_GRP_SQL,
         "all_campaign_daily_delivery": ALL_CAMPAIGN_DAILY_DELIVERY_SQL,
         "campaign_cumulative_grp": CAMPAIGN_CUMULATIVE_GRP_SQL,

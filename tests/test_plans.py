@@ -30,6 +30,16 @@ def test_no_python_in_plans(spark, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("name, scans", [
+    ("delivery_totals", 1), ("unmapped_lookup_keys", 1), ("campaign_reports", 0), ("grp_reconciliation", 0),
+    ("tvr_forecast", 0), ("spend_anomalies", 0),
+])
+def test_the_log_is_read_once(spark, name, scans):
+    """A plan with no scan of the log starts from rows that were stored by one."""
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert plan.count("spots.parquet") == scans
+
+
 def test_daily_delivery_scan_is_pruned(spark):
     plan = _plan(jobs.daily_delivery(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "spots.parquet" in line]
