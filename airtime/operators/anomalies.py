@@ -116,7 +116,15 @@ def channel_cprp_anomalies(rows: DataFrame, ratio_threshold: float = 3.0) -> Dat
 
 def spend_anomalies(rows: DataFrame) -> DataFrame:
     """Both kinds of flags, one row per flagged campaign day or campaign
-    channel.  Both start from the same stored sums, so the log is read once."""
+    channel.  Both start from the same stored sums, so the log is read once.
+
+    A campaign has one sum a day and channel, however many spots it has.  So
+    its sums are brought together once, and its days, its channels and its
+    totals are taken from them where they are."""
     sums = rows.groupBy(*CAMPAIGN, "air_date", "channel_id").agg(F.sum("net").alias("net"), F.sum("grp").alias("grp"))
     sums = written_once(sums, "campaign_day_channels")
+    # The joins need these filters; set here, all parts read the same rows.
+    for name in CAMPAIGN:
+        sums = sums.where(F.col(name).isNotNull())
+    sums = sums.repartition(*CAMPAIGN)
     return daily_spend_anomalies(sums).unionByName(channel_cprp_anomalies(sums))
