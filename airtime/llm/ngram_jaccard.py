@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.text_blocks import Words, blocks, mixed, row_slices
 from airtime.operators.graph import smallest_reachable
+from airtime.operators.joins import broadcast_if_bounded
 from airtime.plans.workspace import Steps, written_once
 
 #: N-grams in at least COMMON documents come last, by frequency.  The list of
@@ -53,6 +54,8 @@ COUNTED = 2_000_000
 #: Share of its first n-grams that a row has in common with the row that it
 #: is compared with in the first product.  Links below it are found later.
 CLOSE_SHARE = 0.3
+#: Most row numbers, 8 bytes each, that are shipped to every executor.
+NODES_MAX_ROWS = 2_000_000
 #: Bits that tell sets apart before whole sets are compared, a multiple of 64.
 PARITY_BITS = 1024
 
@@ -167,6 +170,17 @@ def _rows(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int, p
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
+def _shared_entries(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, place, gram): the first n-grams of each distinct set that another distinct set has among its first.
+
+    Most n-grams are in one set only, so all of them are shuffled once, to be counted where they meet."""
+    copies = rows.where("size > 0").select("row").join(groups.select(F.col("node").alias("row")), "row", "left_anti")
+    distinct_sets = rows.join(broadcast_if_bounded(copies, NODES_MAX_ROWS), "row", "left_anti")
+    entries = distinct_sets.select(F.col("row").alias("node"), F.posexplode("first").alias("place", "gram"))
+    n_sets = F.count("*").over(Window.partitionBy("gram"))
+    return entries.withColumn("n_sets", n_sets).where("n_sets > 1").drop("n_sets")
+
+
 def _sets_of(documents: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     """(node, grams): the whole sets of the rows in ``nodes``."""
 
@@ -210,8 +224,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("of_a")), "a")
-    with_both = with_a.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("of_b")), "b")
+    # Sets are large, so only those that a side needs are shuffled.
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("grams").alias(f"of_{x}")).join(
+        broadcast_if_bounded(pairs.select(x).distinct(), NODES_MAX_ROWS, source=pairs), x, "left_semi"
+    )
+    with_both = pairs.join(side("a"), "a").join(side("b"), "b")
     return with_both.select("a", "b", "of_a", "of_b").mapInArrow(similar, "a long, b long")
 
 
@@ -241,13 +258,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     groups = steps.written(groups, "equal_sets")
 
-    # Entries of the matrix that more than one document has, then those of more than one set.
-    grams = rows.select(F.explode("first").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    entries = rows.select(F.col("row").alias("node"), F.posexplode("first").alias("place", "gram")).join(shared, "gram")
-    entries = steps.written(entries.join(groups.select("node"), "node"), "shared_entries")
-    several = entries.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("gram")
-    entries = entries.join(several, "gram")
+    entries = steps.written(_shared_entries(rows, groups), "shared_entries")
     counts = steps.written(entries.groupBy("node").agg(F.count("*").alias("n")).join(groups, "node"), "shared_counts")
     sized = counts.select("node", "size", "end", (F.col("n") / F.col("size")).alias("share"))
     # What a row and a similar one can share from an entry on: all that follows in the row (``rest``).  If its
