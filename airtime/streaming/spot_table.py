@@ -31,6 +31,7 @@ from airtime.functions.calendar import month_start
 from airtime.operators import enrich, sections
 from airtime.operators.spot_log import SPOT_COLUMNS, current_spots
 from airtime.plans.month_tables import distinct_months, in_months, read_if_exists, replace_months
+from airtime.plans.task_sizes import sized_for
 from airtime.plans.workspace import remove_own
 from airtime.sources.schemas import SPOTS
 
@@ -50,24 +51,29 @@ def stage_merge(batch: DataFrame, table: str, staging: str) -> None:
     stored = read_if_exists(spark, table, SPOT_TABLE_SCHEMA)
     latest = _with_month(current_spots(batch))
     if stored is None:
-        latest.write.mode("overwrite").parquet(f"{staging}/merged")
+        with sized_for(batch):
+            latest.write.mode("overwrite").parquet(f"{staging}/merged")
         touched = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged").select("month_start")
     else:
-        latest.write.mode("overwrite").parquet(f"{staging}/incoming")
+        with sized_for(batch):
+            latest.write.mode("overwrite").parquet(f"{staging}/incoming")
         incoming = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/incoming")
         moved_from = stored.join(incoming.select("spot_id"), "spot_id", "left_semi").select("month_start")
         months = distinct_months(incoming.select("month_start").unionByName(moved_from))
         touched = spark.createDataFrame([(month,) for month in months], moved_from.schema)
         existing = stored.where(in_months(months)).select(*SPOT_COLUMNS)
         merged = _with_month(current_spots(existing.unionByName(incoming.select(*SPOT_COLUMNS))))
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        with sized_for(existing, incoming):
+            merged.write.mode("overwrite").parquet(f"{staging}/merged")
     touched.distinct().coalesce(1).write.mode("overwrite").parquet(f"{staging}/months")
 
 
 def apply_staged(spark: SparkSession, table: str, staging: str) -> DataFrame:
     """Makes a staged merge the content of its months and returns these."""
     months = spark.read.schema(MONTHS).parquet(f"{staging}/months")
-    replace_months(spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged"), table, months)
+    merged = spark.read.schema(SPOT_TABLE_SCHEMA).parquet(f"{staging}/merged")
+    with sized_for(merged):
+        replace_months(merged, table, months)
     return months
 
 
